@@ -7,9 +7,8 @@ are few), then aggregated, so the edge table is bounded by the posts.
 
 The iteration is plain DataFrame work: join ranks to normalised edges,
 aggregate contributions per target, and add the teleport and dangling
-mass.  Lineage is cut every few rounds with ``checkpoint()`` in the
-session's checkpoint folder, so a lost executor recomputes at most a few
-rounds.
+mass.  Lineage is cut every round with ``checkpoint()`` in the session's
+checkpoint folder, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ def influence_edges(posts: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-12, max_iter: int = 200, check_every: int = 10) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling redistribution."""
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -43,22 +42,31 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     norm = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
             .checkpoint())
-    has_out = out_w.select(F.col("src").alias("node")).checkpoint()
-    ranks = nodes.withColumn("r", F.lit(1.0 / n)).persist()
+    # Nodes flagged with whether they pass rank along; the rest are dangling.
+    flagged = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
+                          "node", "left")
+               .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint())
+    ranks = flagged.withColumn("r", F.lit(1.0 / n))
+    dangling = flagged.agg(F.count(F.when(~F.col("has_out"), 1))).first()[0] / n
     teleport = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        dangling = (ranks.join(has_out, "node", "left_anti").agg(F.sum("r")).first()[0]) or 0.0
-        contrib = (norm.join(ranks.withColumnRenamed("node", "src"), "src")
+        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "r"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("c")))
-        new = (nodes.join(contrib, "node", "left")
-               .select("node", (F.lit(teleport) + damping * (F.coalesce("c", F.lit(0.0))
-                                                            + F.lit(dangling / n))).alias("r")))
-        new = new.checkpoint() if i % check_every == 0 else new.persist()
-        delta = (new.join(ranks.withColumnRenamed("r", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0])
-        ranks.unpersist()
-        ranks = new
-        if delta is not None and delta < tol:
+        new = (ranks.select("node", "has_out", F.col("r").alias("old"))
+               .join(contrib, "node", "left")
+               .select("node", "has_out", "old",
+                       (F.lit(teleport) + damping * (F.coalesce("c", F.lit(0.0))
+                                                     + F.lit(dangling / n))).alias("r")))
+        # Each round is written to the checkpoint folder: the lineage stays
+        # one round deep and a lost executor costs one round.
+        new = new.checkpoint()
+        # One job per round: the change since the last round and the next
+        # round's dangling mass.
+        stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling")).first()
+        ranks = new.drop("old")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     return ranks.select(F.col("node").alias("pax_id"), F.col("r").alias("score"))
 
