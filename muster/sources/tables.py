@@ -117,10 +117,15 @@ class Tables:
     >>> t.backblasts.count()
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
+
+    def with_tables(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some replaced, e.g. a feed as of an earlier time."""
+        return Tables(self.spark, self.base_dir, {**self._cache, **frames})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
