@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED_STEPS = ("current_reports", "master_posts")
+SHARED_STEPS = ("current_reports", "master_posts", "alert_grid", "year_posts", "regional_sessions")
 
 
 def _sql_files() -> dict[str, str]:

@@ -64,10 +64,18 @@ def duck_rows(con, sql):
 
 
 def compare(spark_df, con, sql) -> tuple[bool, str]:
-    """Compare a Spark result with DuckDB SQL as multisets over Spark's columns."""
-    cols = spark_df.columns
+    """Compare a Spark result with DuckDB SQL as multisets over the SQL's columns.
+
+    Every column the SQL states must be in the Spark result; a data-driven
+    result (a pivot over catalog codes) may have more.
+    """
+    duck = duck_rows(con, sql)
+    cols = [d[0] for d in con.execute(sql).description]
+    missing = [c for c in cols if c not in spark_df.columns]
+    if missing:
+        return False, f"columns missing from the job: {missing}"
     s = normalise(spark_rows(spark_df), cols)
-    d = normalise(duck_rows(con, sql), cols)
+    d = normalise(duck, cols)
     if s == d:
         return True, f"{sum(s.values())} rows equal"
     only_s = list((s - d).elements())[:3]
