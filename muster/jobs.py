@@ -18,6 +18,8 @@ from muster.plans import achievements as ach
 from muster.plans import alerts, directory, graph, models, quality, regions, schedule, summaries
 from muster.plans import master as mt
 from muster.plans import reports as rp
+from muster.sources.materialized import materialized
+from muster.session import work_dir
 from muster.sources.tables import Tables
 
 AS_OF = mt.DEFAULT_AS_OF
@@ -26,16 +28,38 @@ YEAR = ach.DEFAULT_YEAR
 REGION = "danquolis-0000"
 
 
+# Source tables the master table is derived from.
+MASTER_SOURCES = ("backblasts", "attendance_log", "member_directory", "channel_directory",
+                  "q_overrides")
+
+
 def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
+def master_table(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The master table, written once per state of its sources and read back.
+
+    Partitioned by ``year_num`` and sorted by date within files; a home
+    site for another ``as_of`` is computed directly instead.
+    """
+    t = _t(spark, base)
+    if as_of != AS_OF:
+        return mt.build_master(t, as_of)
+    return materialized(spark, "master", base, MASTER_SOURCES, lambda: mt.build_master(t, as_of),
+                        partition_by=("year_num",), sort_by=("date",))
+
+
 def _posts(spark: SparkSession, base: str) -> DataFrame:
-    return mt.master_posts(_t(spark, base))
+    """Master posts for analytics (the master without its home-site column)."""
+    return master_table(spark, base).drop("home_ao")
 
 
 def _current(spark: SparkSession, base: str) -> DataFrame:
-    return rp.current_reports(_t(spark, base).backblasts)
+    """Current reports, written once per state of the feed and read back."""
+    t = _t(spark, base)
+    return materialized(spark, "reports_current", base, ("backblasts",),
+                        lambda: rp.current_reports(t.backblasts), sort_by=("date",))
 
 
 # ---------------------------------------------------------------- report feed
@@ -99,7 +123,7 @@ def namesake_members(spark: SparkSession, base: str) -> DataFrame:
 # -------------------------------------------------------------------- master
 
 def _resolved(t: Tables) -> DataFrame:
-    return mt.resolve_report_sites(rp.current_reports(t.backblasts), t.channel_directory)
+    return mt.resolve_report_sites(_current(t.spark, t.base_dir), t.channel_directory)
 
 
 def session_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -122,7 +146,7 @@ def backfill_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def build_master_table(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The full master fact table, home site included."""
-    return mt.build_master(_t(spark, base), as_of)
+    return master_table(spark, base, as_of)
 
 
 def home_site(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -162,7 +186,7 @@ def overdue_leaders(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> D
 
 def _alert_lines(spark: SparkSession, base: str, as_of: dt.date):
     t = _t(spark, base)
-    posts = mt.master_posts(t)
+    posts = _posts(spark, base)
     lapsed = alerts.lapsed_members(posts, as_of)
     overdue = alerts.overdue_leaders(posts, as_of)
     return alerts.leader_alerts(lapsed, overdue, t.site_leaders), lapsed, overdue
@@ -229,7 +253,7 @@ def _earned(t: Tables, posts: DataFrame, year: int):
 
 def threshold_achievements(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
     t = _t(spark, base)
-    return ach.threshold_achievements(ach.member_features(mt.master_posts(t), year),
+    return ach.threshold_achievements(ach.member_features(_posts(spark, base), year),
                                       t.achievement_catalog)
 
 
@@ -240,11 +264,11 @@ def manual_achievements(spark: SparkSession, base: str, year: int = YEAR) -> Dat
 def manual_tag_pivot(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
     t = _t(spark, base)
     codes = ach.hand_tag_codes(t.achievement_catalog)
-    return ach.manual_tag_pivot(ach.manual_achievements(mt.master_posts(t), year), codes)
+    return ach.manual_tag_pivot(ach.manual_achievements(_posts(spark, base), year), codes)
 
 
 def _pending(t: Tables, year: int) -> DataFrame:
-    threshold, manual = _earned(t, mt.master_posts(t), year)
+    threshold, manual = _earned(t, _posts(t.spark, t.base_dir), year)
     return ach.pending_awards(ach.earned_awards(threshold, manual), t.achievement_catalog,
                               t.award_ledger, year)
 
@@ -267,7 +291,7 @@ def award_messages(spark: SparkSession, base: str, year: int = YEAR,
 
 def award_run_summary(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
     t = _t(spark, base)
-    posts = mt.master_posts(t)
+    posts = _posts(spark, base)
     threshold, manual = _earned(t, posts, year)
     earned = ach.earned_awards(threshold, manual)
     pending = ach.pending_awards(earned, t.achievement_catalog, t.award_ledger, year)
@@ -361,9 +385,14 @@ def clean_away_names(spark: SparkSession, base: str) -> DataFrame:
     return regions.clean_away_names(_t(spark, base).name_attendance)
 
 
-def cross_region_totals(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
+def cross_region_totals(spark: SparkSession, base: str, year: int = YEAR,
+                        out_dir: str | None = None) -> DataFrame:
+    """Home, partner-region and total posts per member, written as a report table ordered by name."""
     t = _t(spark, base)
-    return regions.cross_region_totals(mt.master_posts(t), t.name_attendance, year)
+    totals = regions.cross_region_totals(_posts(spark, base), t.name_attendance, year)
+    path = out_dir or work_dir(spark, "reports", "cross_region_totals", str(year))
+    totals.orderBy("pax").write.mode("overwrite").parquet(path)
+    return spark.read.schema(totals.schema).parquet(path)
 
 
 def weekday_index(spark: SparkSession, base: str, region: str = REGION) -> DataFrame:
@@ -394,7 +423,7 @@ def duplicate_reports(spark: SparkSession, base: str) -> DataFrame:
 
 def headcount_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return quality.headcount_reconciliation(rp.current_reports(t.backblasts), t.attendance_log,
+    return quality.headcount_reconciliation(_current(spark, base), t.attendance_log,
                                             t.channel_directory)
 
 
@@ -404,8 +433,7 @@ def report_parse_issues(spark: SparkSession, base: str) -> DataFrame:
 
 def unknown_mentions(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return quality.unknown_mentions(rp.current_reports(t.backblasts), t.attendance_log,
-                                    t.member_directory)
+    return quality.unknown_mentions(_current(spark, base), t.attendance_log, t.member_directory)
 
 
 def orphan_attendance(spark: SparkSession, base: str) -> DataFrame:
@@ -432,7 +460,7 @@ def schedule_adherence(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     rows = schedule.schedule_rows(t.schedule_pages)
     entries = schedule.schedule_entries(rows, t.schedule_pages)
-    return schedule.schedule_adherence(entries, rp.current_reports(t.backblasts))
+    return schedule.schedule_adherence(entries, _current(spark, base))
 
 
 # ------------------------------------------------------------ graph / models

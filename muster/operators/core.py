@@ -57,3 +57,24 @@ def count_if(cond: Column) -> Column:
 def distinct_if(cond: Column, value: Column) -> Column:
     """Number of distinct non-null ``value`` among rows where ``cond`` holds."""
     return F.count_distinct(F.when(cond, value))
+
+
+def validated_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
+                   validate: str = "m:1") -> DataFrame:
+    """Join that fails unless the keys have the declared cardinality.
+
+    ``"m:1"`` requires unique keys on the right, ``"1:1"`` on both sides.
+    The check is one aggregate per checked side, stopped at the first
+    repeated key.
+    """
+    def assert_unique(df: DataFrame, side: str) -> None:
+        dup = (df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+               .limit(1).collect())
+        if dup:
+            raise ValueError(f"{side} join keys {list(on)} repeat, e.g. {dup[0].asDict()}")
+    if validate not in ("m:1", "1:1"):
+        raise ValueError(f"unknown validation {validate!r}")
+    assert_unique(right, "right")
+    if validate == "1:1":
+        assert_unique(left, "left")
+    return left.join(right, list(on), how)

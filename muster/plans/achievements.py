@@ -1,8 +1,9 @@
 """Yearly member metrics, achievement rules and the award ledger.
 
-All metrics of one award year derive from one base aggregate of the year's
-posts at (member, week, month, site) grain; coarser grains aggregate that
-base, so the posts are scanned once and every shuffle carries partial
+All metrics of one award year read only that year's partition of the
+master table.  The week, month and year grains of standard posts derive
+from one base aggregate at (member, week, month, site) grain, and every
+metric is a partial aggregate keyed by member, so shuffles carry partial
 aggregates rather than posts.
 """
 
@@ -30,9 +31,13 @@ FEATURE_COLUMNS = [
 
 
 def year_posts(posts: DataFrame, year: int) -> DataFrame:
-    """Posts dated in calendar year ``year`` (a range filter, so it prunes)."""
-    return posts.where(F.col("date").between(F.lit(dt.date(year, 1, 1)),
-                                             F.lit(dt.date(year, 12, 31))))
+    """Posts dated in calendar year ``year``.
+
+    The ``year_num`` test prunes the master's year partitions; the date
+    range skips row groups of the date-sorted files.
+    """
+    return posts.where((F.col("year_num") == year)
+                       & F.col("date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
 
 
 def standard_base(posts: DataFrame, year: int) -> DataFrame:

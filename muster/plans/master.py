@@ -66,7 +66,9 @@ def session_counts(resolved: DataFrame, log: DataFrame) -> DataFrame:
 
 def missing_sessions(resolved: DataFrame, log: DataFrame, channels: DataFrame) -> DataFrame:
     """Site-days of the log that no current report covers."""
-    reported = resolved.where(F.col("ao_id").isNotNull()).select("ao_id", "date")
+    # Distinct pairs: a hot site meets many times a day, and the aggregate
+    # collapses its reports map-side before the anti join's shuffle.
+    reported = resolved.where(F.col("ao_id").isNotNull()).select("ao_id", "date").distinct()
     names = channels.select(F.col("id").alias("ao_id"), F.col("name").alias("ao"))
     return (log_site_days(log)
             .join(reported, ["ao_id", "date"], "left_anti")
