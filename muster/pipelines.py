@@ -1,7 +1,9 @@
 """Scheduled jobs that write: master rebuild, weekly alerts, daily awards, exports.
 
-Each job rebuilds the master table first and stops if that fails, so a
-consumer never runs on stale facts.  Outputs are written with overwrite
+Each job first brings the master table up to date with its sources (the
+table is keyed by a signature of the source files and rebuilt whenever
+they change) and stops if that fails, so a consumer never runs on stale
+facts.  Outputs are written with overwrite
 semantics keyed by the run, and the award ledger is appended only after
 the run's outbox is written, so repeating a failed run is safe.
 """
@@ -31,6 +33,12 @@ def write_master(t: Tables, path: str, as_of: dt.date = mt.DEFAULT_AS_OF) -> Dat
     return t.spark.read.parquet(path)
 
 
+def current_master(spark: SparkSession, base: str, as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
+    """The master table for the current state of the sources, rebuilt if they changed."""
+    from muster import jobs
+    return jobs.master_table(spark, base, as_of)
+
+
 def run_report_intake(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write the current reports table and the quarantine of rejected rows."""
     t = Tables(spark, base)
@@ -49,7 +57,7 @@ def run_weekly_alerts(spark: SparkSession, base: str, out_dir: str | None = None
                       operator: str = "alerts-operator") -> DataFrame:
     """Weekly alert job.
 
-    1. rebuild the master (an exception stops the job here);
+    1. bring the master up to date (an exception stops the job here);
     2. find lapsed members and overdue leaders and route them to site leaders;
     3. write the outbox, one digest per leader with alerts;
     4. write a confirmation listing the leaders notified.
@@ -57,7 +65,7 @@ def run_weekly_alerts(spark: SparkSession, base: str, out_dir: str | None = None
     """
     out_dir = out_dir or work_dir(spark, "weekly_alerts", as_of.isoformat())
     t = Tables(spark, base)
-    posts = write_master(t, f"{out_dir}/master", as_of)
+    posts = current_master(spark, base, as_of)
     lapsed = alerts.lapsed_members(posts, as_of)
     overdue = alerts.overdue_leaders(posts, as_of)
     lines = alerts.leader_alerts(lapsed, overdue, t.site_leaders)
@@ -82,7 +90,7 @@ def run_daily_awards(spark: SparkSession, base: str, ledger_path: str, out_dir:
                      run_time: dt.datetime | None = None) -> DataFrame:
     """Daily award job.
 
-    1. rebuild the master (an exception stops the job here);
+    1. bring the master up to date (an exception stops the job here);
     2. compute this year's earned awards and diff them against the ledger;
     3. materialise the new awards for this run (overwrite, keyed by run);
     4. write this run's outbox, replacing an earlier attempt's;
@@ -97,7 +105,7 @@ def run_daily_awards(spark: SparkSession, base: str, ledger_path: str, out_dir:
     seed_ledger(spark, t.award_ledger, ledger_path)
     ledger = spark.read.schema(SCHEMAS["award_ledger"]).parquet(ledger_path)
     run_dir = f"{out_dir}/run={run_key}"
-    posts = write_master(t, f"{run_dir}/master")
+    posts = current_master(spark, base)
     features = ach.member_features(posts, year)
     earned = ach.earned_awards(ach.threshold_achievements(features, t.achievement_catalog),
                                ach.manual_achievements(posts, year))
@@ -126,9 +134,7 @@ def export_master_csv(spark: SparkSession, base: str, out_dir: str | None = None
                       as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
     """Write the master as CSV, check the read-back, and report per-column counts."""
     out_dir = out_dir or work_dir(spark, "master_csv")
-    master = mt.build_master(Tables(spark, base), as_of)
-    master.write.mode("overwrite").parquet(f"{out_dir}/master.parquet")
-    master = spark.read.parquet(f"{out_dir}/master.parquet").select(*mt.MASTER_COLUMNS)
+    master = current_master(spark, base, as_of).select(*mt.MASTER_COLUMNS)
     sinks.write_csv(master, f"{out_dir}/master.csv")
     back = sinks.read_csv(spark, f"{out_dir}/master.csv", master.schema)
     sinks.assert_same_rows(master, back)
