@@ -476,3 +476,13 @@ def lapse_risk_scores(spark: SparkSession, base: str, cutoff: dt.date = models.C
 def site_attendance_forecast(spark: SparkSession, base: str,
                              cutoff: dt.date = models.CUTOFF) -> DataFrame:
     return models.site_attendance_forecast(_posts(spark, base), cutoff)
+
+
+def member_weekly_reach(spark: SparkSession, base: str) -> DataFrame:
+    """First-time and returning members per site and week."""
+    return summaries.member_weekly_reach(_posts(spark, base))
+
+
+def lead_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """How evenly each member's leads are spread: mean, longest and latest gap."""
+    return summaries.lead_gaps(_posts(spark, base))
