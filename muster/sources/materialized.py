@@ -7,14 +7,16 @@ Instead it is written once as Parquet -- partitioned by year and sorted
 by date, so year filters prune partitions and date ranges skip row
 groups -- and read back.  The table lives in the shared work folder under
 a signature of its source files (path, size, modification time), so new
-input gives a new table and an unchanged input is never rebuilt.  The
-write also cuts the lineage: a lost executor re-reads Parquet instead of
-re-parsing reports.
+input gives a new table and an unchanged input is never rebuilt.  It is
+written to a private folder and renamed into place, so concurrent jobs
+never see a half-written table.  The write also cuts the lineage: a lost
+executor re-reads Parquet instead of re-parsing reports.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +43,44 @@ def source_signature(spark: SparkSession, base_dir: str, tables: Sequence[str])
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
+def _rename(spark: SparkSession, src: str, dst: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    return bool(s.getFileSystem(conf).rename(s, d))
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process has just written and no one else reads."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
 def materialized(spark: SparkSession, name: str, base_dir: str, sources: Sequence[str],
                  build: Callable[[], DataFrame], partition_by: Sequence[str] = (),
                  sort_by: Sequence[str] = ()) -> DataFrame:
     """Read table ``name`` for the current state of ``sources``, writing it first if needed.
 
-    Spark's ``_SUCCESS`` marker tells a complete table from an interrupted
-    write, which is simply redone.
+    The table is written to a folder of this run's own and then renamed
+    into place, which is atomic: readers see a complete table or none, and
+    when two jobs build it at once the second rename fails and that job
+    reads the winner's table.
     """
     plan = build()
     path = work_dir(spark, "tables", name, source_signature(spark, base_dir, sources))
     if not path_exists(spark, f"{path}/_SUCCESS"):
+        # A folder without the marker is an interrupted write: rebuild in place.
+        direct = path_exists(spark, path)
+        target = path if direct else f"{path}.building-{uuid.uuid4().hex}"
         out = plan.sortWithinPartitions(*sort_by) if sort_by else plan
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(target)
+        # A rename onto an existing folder would nest inside it, so only
+        # rename while the table is still absent; otherwise another job won.
+        if not direct and (path_exists(spark, path) or not _rename(spark, target, path)):
+            _remove_own(spark, target)
     return spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
