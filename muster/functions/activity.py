@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ActivityRule:
+    """A flag set by a title pattern or a site name, optionally on one ISO weekday only."""
     flag: str
     title_pattern: str | None
     site: str | None
+    weekday: int | None = None
 
 
 # Title patterns and special site names of the four session kinds.
@@ -28,13 +30,22 @@ ACTIVITY_RULES = (
     ActivityRule("forge_flag", r"(?iuU)\b(?:forge)\b", "ao-forge"),
 )
 
+# The earlier rule set: bare "ruck" counts, no chapter-number pattern for
+# study sessions, and forge sessions count only on Wednesdays (ISO day 3).
+EARLIER_ACTIVITY_RULES = (
+    ActivityRule("ruck_flag", r"(?iuU)\b(?:pre-ruck|preruck|ruck)\b", "rucking"),
+    ActivityRule("qsource_flag", r"(?iuU)\b(?:qsource)\b", "qsource"),
+    ActivityRule("blackops_flag", r"(?iuU)\b(?:blackops)\b", "blackops"),
+    ActivityRule("forge_flag", r"(?iuU)\b(?:forge)\b", "ao-forge", weekday=3),
+)
+
 # Sites whose sessions are never standard sessions.
 EXCLUDED_SITES = ("1st-f", "2nd-f", "3rd-f")
 # Regular sites are named with this prefix (case-sensitive).
 REGULAR_PREFIX = "ao"
 
 
-def rule_flag(rule: ActivityRule, title: Column, ao: Column) -> Column:
+def rule_flag(rule: ActivityRule, title: Column, ao: Column, date: Column | None = None) -> Column:
     parts = []
     if rule.title_pattern:
         parts.append(F.coalesce(title.rlike(rule.title_pattern), F.lit(False)))
@@ -43,12 +54,17 @@ def rule_flag(rule: ActivityRule, title: Column, ao: Column) -> Column:
     out = parts[0]
     for p in parts[1:]:
         out = out | p
+    if rule.weekday is not None:
+        if date is None:
+            raise ValueError(f"rule {rule.flag} needs the session date")
+        out = out & F.coalesce(F.weekday(date) + 1 == rule.weekday, F.lit(False))
     return out
 
 
-def activity_flags(title: Column, ao: Column, rules=ACTIVITY_RULES) -> dict[str, Column]:
+def activity_flags(title: Column, ao: Column, rules=ACTIVITY_RULES,
+                   date: Column | None = None) -> dict[str, Column]:
     """The four activity flags as named columns."""
-    return {r.flag: rule_flag(r, title, ao) for r in rules}
+    return {r.flag: rule_flag(r, title, ao, date) for r in rules}
 
 
 def standard_flag(ruck: Column, qsource: Column, blackops: Column, ao: Column,

@@ -95,7 +95,7 @@ def backfill_posts(missing: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def reported_posts(resolved: DataFrame) -> DataFrame:
+def reported_posts(resolved: DataFrame, rules=activity.ACTIVITY_RULES) -> DataFrame:
     """One post per distinct member mentioned in a current report."""
     body = F.col("backblast")
     enriched = resolved.withColumns({
@@ -103,7 +103,7 @@ def reported_posts(resolved: DataFrame) -> DataFrame:
         "achievement": text.labelled_field(body, "achievement"),
         "points": text.labelled_field(body, "points"),
     })
-    enriched = rp.with_activity_flags(enriched)
+    enriched = rp.with_activity_flags(enriched, rules=rules)
     keep = ("region", "date", "ao", "ao_id", "pax_count", "fng_count", "backblast",
             "achievement", "points", "ruck_flag", "qsource_flag", "blackops_flag",
             "forge_flag", "bd_flag")
@@ -118,11 +118,11 @@ def named(posts: DataFrame, names: DataFrame) -> DataFrame:
     return posts.join(known, "pax_id", "inner")
 
 
-def unmerged_posts(t) -> DataFrame:
+def unmerged_posts(t, rules=activity.ACTIVITY_RULES) -> DataFrame:
     """Named posts, reported and back-filled, before overrides and home site."""
     reports = rp.current_reports(t.backblasts)
     resolved = resolve_report_sites(reports, t.channel_directory)
-    parsed = reported_posts(resolved)
+    parsed = reported_posts(resolved, rules)
     missing = missing_sessions(resolved, t.attendance_log, t.channel_directory)
     filled = backfill_posts(missing, t.attendance_log)
     posts = parsed.unionByName(filled, allowMissingColumns=True)
@@ -171,13 +171,13 @@ def home_site(posts: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         F.coalesce(-F.col("_top.neg"), F.lit(0)).cast("long").alias("posts"))
 
 
-def master_posts(t) -> DataFrame:
+def master_posts(t, rules=activity.ACTIVITY_RULES) -> DataFrame:
     """Master posts with corrected leader flags and calendar columns.
 
     This is the master without ``home_ao``; analytics that do not route by
     home site read it, so the report parse is planned once per job.
     """
-    posts = apply_overrides(unmerged_posts(t), t.q_overrides)
+    posts = apply_overrides(unmerged_posts(t, rules), t.q_overrides)
     return calendar.with_calendar(posts)
 
 
@@ -187,6 +187,10 @@ def attach_home_site(posts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
             .withColumn("home_ao", F.coalesce("home_ao", F.lit("unknown"))))
 
 
-def build_master(t, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The full master fact table from the source tables ``t``."""
-    return attach_home_site(master_posts(t), as_of).select(*MASTER_COLUMNS)
+def build_master(t, as_of: dt.date = DEFAULT_AS_OF, rules=activity.ACTIVITY_RULES) -> DataFrame:
+    """The full master fact table from the source tables ``t``.
+
+    ``rules`` chooses the activity rules (``activity.EARLIER_ACTIVITY_RULES``
+    reproduces the earlier classification).
+    """
+    return attach_home_site(master_posts(t, rules), as_of).select(*MASTER_COLUMNS)

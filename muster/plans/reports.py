@@ -81,23 +81,20 @@ def labelled_fields(reports: DataFrame) -> DataFrame:
     )
 
 
-def activity_columns(title_col: str = "title", ao_col: str = "ao") -> dict:
-    flags = activity.activity_flags(F.col(title_col), F.col(ao_col))
-    return flags
-
-
-def with_activity_flags(df: DataFrame, title_col: str = "title", ao_col: str = "ao") -> DataFrame:
+def with_activity_flags(df: DataFrame, title_col: str = "title", ao_col: str = "ao",
+                        rules=activity.ACTIVITY_RULES, date_col: str = "date") -> DataFrame:
     """Add ruck/qsource/blackops/forge flags and the standard-session flag."""
-    df = df.withColumns(activity_columns(title_col, ao_col))
+    date = F.col(date_col) if date_col in df.columns else None
+    df = df.withColumns(activity.activity_flags(F.col(title_col), F.col(ao_col), rules, date))
     return df.withColumn("bd_flag", activity.standard_flag(
         F.col("ruck_flag"), F.col("qsource_flag"), F.col("blackops_flag"), F.col(ao_col)))
 
 
-def session_activity_flags(reports: DataFrame) -> DataFrame:
+def session_activity_flags(reports: DataFrame, rules=activity.ACTIVITY_RULES) -> DataFrame:
     """Activity flags per report, classified from title and site."""
-    titled = reports.select("report_id", "ao",
+    titled = reports.select("report_id", "ao", "date",
                             text.report_title(F.col("backblast")).alias("title"))
-    return with_activity_flags(titled).select(
+    return with_activity_flags(titled, rules=rules).select(
         "report_id", "ruck_flag", "qsource_flag", "blackops_flag", "forge_flag", "bd_flag")
 
 

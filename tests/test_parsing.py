@@ -112,3 +112,14 @@ def test_current_version_and_quarantine(spark):
     assert cur == {1: "new", 3: "x", 4: None}
     q = {r["report_id"]: r["reason"] for r in rp.report_quarantine(df).collect()}
     assert q == {2: "bad_date", 3: "no_site", 4: "no_text"}
+
+
+def test_earlier_rule_set(spark):
+    # 2022-01-05 is a Wednesday, 2022-01-06 a Thursday.
+    df = reports(spark, [(1, "r", D(2022, 1, 5), "ao-a", "Forge\n"), (2, "r", D(2022, 1, 6), "ao-a", "Forge\n"),
+                         (3, "r", D(2022, 1, 6), "ao-a", "Ruck\n"), (4, "r", D(2022, 1, 6), "ao-a", "Q1.2\n")])
+    got = {r["report_id"]: r for r in rp.session_activity_flags(df, activity.EARLIER_ACTIVITY_RULES).collect()}
+    assert got[1]["forge_flag"] and not got[2]["forge_flag"]
+    assert got[3]["ruck_flag"] and not got[4]["qsource_flag"]
+    now = {r["report_id"]: r for r in rp.session_activity_flags(df).collect()}
+    assert now[2]["forge_flag"] and not now[3]["ruck_flag"] and now[4]["qsource_flag"]
