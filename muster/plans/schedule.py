@@ -9,9 +9,11 @@ DataFrame work.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,7 +131,12 @@ def _extract(css_class: str):
 
 
 def schedule_rows(pages: DataFrame, css_class: str = SCHEDULE_CLASS) -> DataFrame:
-    """One row per ``tr`` of each page's schedule table, cells in order."""
+    """One row per ``tr`` of each page's schedule table, cells in order.
+
+    The parsing code is shipped to the executors by value, so they need
+    only pandas and the standard library, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return pages.select("page_id", "html").mapInPandas(_extract(css_class), ROW_SCHEMA)
 
 

@@ -38,11 +38,12 @@ def build_session(app_name: str = "muster", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``), if any.
+
+    Read from the configuration, not from the running context, whose
+    checkpoint folder carries a per-application suffix.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
