@@ -1,4 +1,4 @@
-"""Approximate and learned jobs, judged against exact answers and outcomes."""
+"""Approximate and learned jobs, checked against exact answers and outcomes."""
 
 import datetime as dt
 import math
