@@ -13,7 +13,7 @@ checkpoint folder, so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from muster.session import ensure_checkpoint_dir
@@ -58,12 +58,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
                        (F.lit(teleport) + damping * (F.coalesce("c", F.lit(0.0))
                                                      + F.lit(dangling / n))).alias("r")))
         # Each round is written to the checkpoint folder: the lineage stays
-        # one round deep and a lost executor costs one round.
+        # one round deep and a lost executor costs one round.  The change
+        # since the last round and the next round's dangling mass are
+        # observed while that write runs, so a round is a single job.
+        observed = Observation(f"pagerank_round_{i}")
+        new = new.observe(observed, F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                          F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling"))
         new = new.checkpoint()
-        # One job per round: the change since the last round and the next
-        # round's dangling mass.
-        stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
-                        F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling")).first()
+        stats = observed.get
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
