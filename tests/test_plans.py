@@ -48,3 +48,10 @@ def test_report_scan_reads_only_needed_columns(spark):
 def test_schedule_is_the_python_step(spark):
     plan = _plan(jobs.schedule_rows(spark, _base()))
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+
+
+@pytest.mark.parametrize("name", ["weekly_summary", "member_features", "lapsed_members"])
+def test_analytics_read_the_written_master(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, _base()))
+    assert "muster/tables/master" in plan
+    assert "backblasts.parquet" not in plan and "regexp_extract_all" not in plan
