@@ -186,9 +186,7 @@ def overdue_leaders(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> D
 
 def _alert_lines(spark: SparkSession, base: str, as_of: dt.date):
     t = _t(spark, base)
-    posts = _posts(spark, base)
-    lapsed = alerts.lapsed_members(posts, as_of)
-    overdue = alerts.overdue_leaders(posts, as_of)
+    lapsed, overdue = alerts.alert_sets(_posts(spark, base), as_of)
     return alerts.leader_alerts(lapsed, overdue, t.site_leaders), lapsed, overdue
 
 

@@ -66,8 +66,7 @@ def run_weekly_alerts(spark: SparkSession, base: str, out_dir: str | None = None
     out_dir = out_dir or work_dir(spark, "weekly_alerts", as_of.isoformat())
     t = Tables(spark, base)
     posts = current_master(spark, base, as_of)
-    lapsed = alerts.lapsed_members(posts, as_of)
-    overdue = alerts.overdue_leaders(posts, as_of)
+    lapsed, overdue = alerts.alert_sets(posts, as_of)
     lines = alerts.leader_alerts(lapsed, overdue, t.site_leaders)
     lines.write.mode("overwrite").parquet(f"{out_dir}/alert_lines")
     lines = spark.read.parquet(f"{out_dir}/alert_lines")
