@@ -39,12 +39,16 @@ def report_upsert_handler(state: str, quarantine: str, buckets: int = 16):
     """foreachBatch body: upsert the newest version of each report."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("report_id").isNotNull())
-        merge_latest(spark, rows, f"{state}/table", f"{state}/_staging/batch={batch_id}",
-                     ["report_id"], "ingested_at", buckets)
-        bad = rows.where(~F.coalesce(rp.valid_date(F.col("date")), F.lit(False)))
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
+        # The batch feeds several writes; keep it rather than re-read the files.
+        rows = batch.where(F.col("report_id").isNotNull()).persist()
+        try:
+            merge_latest(spark, rows, f"{state}/table", f"{state}/_staging/batch={batch_id}",
+                         ["report_id"], "ingested_at", buckets)
+            bad = rows.where(~F.coalesce(rp.valid_date(F.col("date")), F.lit(False)))
+            (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
+        finally:
+            rows.unpersist()
     return handle
 
 
