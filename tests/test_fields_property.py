@@ -24,3 +24,16 @@ def test_generated_fields(spark):
     for i, t in enumerate(texts):
         raw = re.search(r"(?i)achievement:([^\n]*)\n", t).group(1)
         assert got[i]["achievement"] == (raw.strip() or None), repr(raw)
+
+
+def test_generated_names(spark):
+    from pyspark.sql import functions as F
+    from muster.functions import text
+    rng = random.Random(5)
+    pieces = ["Ace", " ", "  ", "(", ")", "North", "\t", " ", "é", "Bo Real"]
+    names = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(300)]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    got = {r["i"]: r["c"] for r in df.select("i", text.clean_name(F.col("n")).alias("c")).collect()}
+    for i, n in enumerate(names):
+        head = n.split("(")[0].rstrip(" ")
+        assert got[i] == (head or None), repr(n)
