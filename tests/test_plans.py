@@ -55,3 +55,17 @@ def test_analytics_read_the_written_master(spark, name):
     plan = _plan(getattr(jobs, name)(spark, _base()))
     assert "muster/tables/master" in plan
     assert "backblasts.parquet" not in plan and "regexp_extract_all" not in plan
+
+
+def test_top_k_limits_before_the_shuffle(spark):
+    plan = _plan(jobs.top_posters_by_region(spark, _base()))
+    assert "WindowGroupLimit" in plan
+
+
+def test_latest_version_aggregates_partially(spark):
+    from muster.plans import reports as rp
+    from muster.sources.tables import Tables
+    plan = _plan(rp.current_reports(Tables(spark, _base()).backblasts))
+    # A map-side partial aggregate before the exchange and a final one after it.
+    aggregates = plan.count("SortAggregate") + plan.count("HashAggregate") + plan.count("ObjectHashAggregate")
+    assert aggregates >= 2 and "Exchange" in plan
