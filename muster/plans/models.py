@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -79,10 +79,11 @@ def lapse_risk_scores(posts: DataFrame, cutoff: dt.date = CUTOFF, history_cutoff
     examples = lapse_examples(posts, past + [cutoff], cutoff)
     train = examples.where(F.col("label").isNotNull() & (F.col("t") < F.lit(cutoff)))
     score = examples.where(F.col("t") == F.lit(cutoff))
-    assembler = VectorAssembler(inputCols=LAPSE_FEATURES, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    assembler = VectorAssembler(inputCols=LAPSE_FEATURES, outputCol="features")
+    # Logistic regression standardises the features itself.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+                            standardization=True)
+    model = Pipeline(stages=[assembler, lr]).fit(train)
     scored = model.transform(score)
     return scored.select("pax_id", vector_to_array("probability")[1].alias("risk"))
 
