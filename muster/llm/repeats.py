@@ -1,7 +1,7 @@
 """Passages that repeat across a corpus, found by hashing lines and their sentences.
 
-Texts are cut into units at line ends and sentence ends, so a passage is
-found wherever its lines break.  Units are normalised and hashed, equal
+Lines are cut into units at sentence ends, so a passage is found wherever its
+lines break; neighbouring short sentences form one unit.  Units are normalised and hashed, equal
 digests are grouped over the whole corpus, the earliest occurrence stays and
 the others are reported with their offsets in the original text.
 """
@@ -19,22 +19,45 @@ from pyspark.sql import functions as F
 
 from muster.llm.steps import cut_spans, saved
 
-UNIT = re.compile(r"[^\n\r.!?]+[.!?]*")
+SENTENCE = re.compile(r"[^\n\r.!?]+[.!?]*")
 # Shorter units recur by chance.
 LEAST_WORDS = 8
 
 
+def text_units(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, normalised text)`` of each unit of at least ``least_words`` words."""
+    start = end = 0
+    short: list[str] = []
+
+    def joined() -> Iterator[tuple[int, int, str]]:
+        if len(short) >= least_words:
+            yield start, end, " ".join(short)
+        short.clear()
+
+    for sentence in SENTENCE.finditer(text):
+        words = sentence[0].lower().split()
+        if len(words) >= least_words or sentence.start() != end:
+            yield from joined()
+        if len(words) >= least_words:
+            yield *sentence.span(), " ".join(words)
+            end = sentence.end()
+            continue
+        if not short:
+            start = sentence.start()
+        short += words
+        end = sentence.end()
+    yield from joined()
+
+
 def hashed_units(docs: DataFrame, least_words: int) -> DataFrame:
     """``(doc_id, text_hash, start, end, high, low)`` of each unit; ``high, low`` are a 128-bit digest."""
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             places, digests = [], []
             for row, text in enumerate(frame["text"]):
-                for unit in UNIT.finditer(text):
-                    words = unit[0].lower().split()
-                    if len(words) >= least_words:
-                        places.append((row, *unit.span()))
-                        digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
+                for start, end, unit in text_units(text, least_words):
+                    places.append((row, start, end))
+                    digests.append(xxhash.xxh3_128_digest(unit.encode()))
             places = np.array(places, np.int64).reshape(-1, 3)
             digests = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
             rows = frame.iloc[places[:, 0]]
