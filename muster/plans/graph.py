@@ -70,6 +70,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {stats['delta']:.1e} after {max_iter} rounds")
     return ranks.select(F.col("node").alias("pax_id"), F.col("r").alias("score"))
 
 

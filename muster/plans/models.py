@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,8 +83,12 @@ def lapse_risk_scores(posts: DataFrame, cutoff: dt.date = CUTOFF, history_cutoff
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                             standardization=True)
     model = Pipeline(stages=[assembler, lr]).fit(train)
-    scored = model.transform(score)
-    return scored.select("pax_id", vector_to_array("probability")[1].alias("risk"))
+    # Scored by an expression, so the query does not carry the fitted model.
+    fitted = model.stages[-1]
+    logit = F.lit(float(fitted.intercept))
+    for name, weight in zip(LAPSE_FEATURES, fitted.coefficients):
+        logit = logit + F.col(name) * float(weight)
+    return score.select("pax_id", (1 / (1 + F.exp(-logit))).alias("risk"))
 
 
 # ------------------------------------------------------------ site forecast

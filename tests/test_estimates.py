@@ -82,3 +82,9 @@ def test_forecast_beats_recent_mean(spark):
     mae_base = sum(abs(base_mean[a] - weekly.get((a, w), 0)) for a in sites for w in weeks) / len(fc)
     assert all(v >= 0 for v in fc.values())
     assert mae <= 1.05 * mae_base
+
+
+def test_lapse_risk_after_influence_rank(spark, sf001):
+    assert jobs.leader_influence_rank(spark, sf001).count()
+    risks = [r["risk"] for r in jobs.lapse_risk_scores(spark, sf001).collect()]
+    assert risks and all(0 <= r <= 1 for r in risks)
