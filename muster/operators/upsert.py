@@ -1,11 +1,9 @@
-"""Keyed upsert into a Parquet table, replay-safe for streaming micro-batches.
-
-The target is partitioned by a hash bucket of the key.  A merge reads only
-the buckets the update touches, keeps the newest version of every key, and
-overwrites just those buckets (dynamic partition overwrite).  Keeping the
-newest version is commutative, associative and idempotent, so replaying a
-micro-batch after a failure -- from any intermediate state -- converges to
-the same table, and an older version can never replace a newer one.
+"""Versions of keyed rows, appended by a stream and resolved when they are read.
+
+Each micro-batch adds the newest version it brings of every key, in a
+partition of its own; nothing written before is touched.  A replayed batch
+replaces only its own partition, so a crash at any point loses nothing, and
+the newest version of a key wins whatever order the batches came in.
 """
 
 from __future__ import annotations
@@ -16,39 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.core import latest_per_key
-from muster.session import path_exists
-
-BUCKET = "_bucket"
-
-
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
-
-def merge_latest(spark: SparkSession, updates: DataFrame, target: str, staging: str,
-                 keys: Sequence[str], order_col: str, buckets: int = 16) -> None:
-    """Upsert ``updates`` into ``target``: newest ``order_col`` per key wins.
-
-    ``staging`` must be unique to this update (for a micro-batch, derive it
-    from the batch id) so a replay rewrites the same staging data.
-    """
-    fresh = with_bucket(latest_per_key(updates, keys, order_col), keys, buckets)
-    # Bucket numbers are bounded by ``buckets``, so collecting them is safe.
-    touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    combined = fresh
-    if path_exists(spark, target):
-        existing = spark.read.schema(fresh.schema).parquet(target).where(F.col(BUCKET).isin(touched))
-        combined = existing.unionByName(fresh)
-    merged = latest_per_key(combined, list(keys) + [BUCKET], order_col)
-    # Stage first: a job may not overwrite files it is reading.
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(fresh.schema).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-
-
-def read_upserted(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The upserted table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET).select(*[f.name for f in schema.fields])
+
+BATCH = "batch_id"
+
+
+def append_versions(updates: DataFrame, target: str, batch_id: int, keys: Sequence[str],
+                    order_col: str) -> None:
+    """Write the newest version of each key in ``updates`` as batch ``batch_id``."""
+    (latest_per_key(updates, keys, order_col).withColumn(BATCH, F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(target))
+
+
+def latest_versions(spark: SparkSession, target: str, schema, keys: Sequence[str], order_col: str) -> DataFrame:
+    """The newest version of each key over all batches."""
+    return latest_per_key(spark.read.schema(schema).parquet(target), keys, order_col)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions import calendar
-from muster.operators.upsert import merge_latest, read_upserted
+from muster.operators.upsert import append_versions, latest_versions
 from muster.plans import reports as rp
 from muster.session import path_exists
 from muster.sources.tables import SCHEMAS
@@ -35,15 +35,13 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # ------------------------------------------------------------- report upsert
 
-def report_upsert_handler(state: str, quarantine: str, buckets: int = 16):
-    """foreachBatch body: upsert the newest version of each report."""
+def report_upsert_handler(state: str, quarantine: str):
+    """foreachBatch body: add the newest version of each report."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # The batch feeds several writes; keep it rather than re-read the files.
         rows = batch.where(F.col("report_id").isNotNull()).persist()
         try:
-            merge_latest(spark, rows, f"{state}/table", f"{state}/_staging/batch={batch_id}",
-                         ["report_id"], "ingested_at", buckets)
+            append_versions(rows, f"{state}/versions", batch_id, ["report_id"], "ingested_at")
             bad = rows.where(~F.coalesce(rp.valid_date(F.col("date")), F.lit(False)))
             (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
@@ -54,14 +52,14 @@ def report_upsert_handler(state: str, quarantine: str, buckets: int = 16):
 
 def run_report_upsert(spark: SparkSession, landing: str, state: str, checkpoint: str,
                       files_per_batch: int | None = 1) -> None:
-    """Consume everything available in ``landing`` into the upserted report table."""
+    """Consume everything available in ``landing`` into the table of report versions."""
     stream = read_feed(spark, landing, "backblasts", files_per_batch)
     _run(stream, report_upsert_handler(state, f"{state}/quarantine"), checkpoint)
 
 
 def latest_reports(spark: SparkSession, state: str) -> DataFrame:
     """Newest version of every report seen so far (any date)."""
-    return read_upserted(spark, f"{state}/table", SCHEMAS["backblasts"])
+    return latest_versions(spark, f"{state}/versions", SCHEMAS["backblasts"], ["report_id"], "ingested_at")
 
 
 def current_reports_view(spark: SparkSession, state: str) -> DataFrame:
