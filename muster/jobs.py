@@ -19,7 +19,7 @@ from muster.plans import alerts, directory, graph, models, quality, regions, sch
 from muster.plans import master as mt
 from muster.plans import reports as rp
 from muster.sources.materialized import materialized
-from muster.session import work_dir
+from muster.session import folder_key, new_run_dir, work_dir
 from muster.sources.tables import Tables
 
 AS_OF = mt.DEFAULT_AS_OF
@@ -31,6 +31,8 @@ REGION = "danquolis-0000"
 # Source tables the master table is derived from.
 MASTER_SOURCES = ("backblasts", "attendance_log", "member_directory", "channel_directory",
                   "q_overrides")
+# Raise this when report parsing or activity rules change, so stored tables are rebuilt.
+MASTER_VERSION = "1"
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -38,21 +40,20 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 
 def master_table(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The master table, written once per state of its sources and read back.
-
-    Partitioned by ``year_num`` and sorted by date within files; a home
-    site for another ``as_of`` is computed directly instead.
-    """
-    t = _t(spark, base)
-    if as_of != AS_OF:
-        return mt.build_master(t, as_of)
-    return materialized(spark, "master", base, MASTER_SOURCES, lambda: mt.build_master(t, as_of),
-                        partition_by=("year_num",), sort_by=("date",))
+    """The master table with each member's home site as of ``as_of``."""
+    return mt.attach_home_site(_posts(spark, base), as_of).select(*mt.MASTER_COLUMNS)
 
 
 def _posts(spark: SparkSession, base: str) -> DataFrame:
-    """Master posts for analytics (the master without its home-site column)."""
-    return master_table(spark, base).drop("home_ao")
+    """Master posts, written once per state of their sources and read back.
+
+    Partitioned by ``year_num`` and sorted by date within files.  They hold no
+    home site, which depends on the date of a run, so runs for any date read them.
+    """
+    columns = [c for c in mt.MASTER_COLUMNS if c != "home_ao"]
+    return materialized(spark, "master_posts", base, MASTER_SOURCES,
+                        lambda: mt.master_posts(_t(spark, base)).select(*columns),
+                        partition_by=("year_num",), sort_by=("year_num", "date"), version=MASTER_VERSION)
 
 
 def _current(spark: SparkSession, base: str) -> DataFrame:
@@ -298,9 +299,10 @@ def award_run_summary(spark: SparkSession, base: str, year: int = YEAR) -> DataF
 
 
 def daily_award_run(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
-    """The daily award job in a fresh state folder; see ``muster.pipelines``."""
+    """The daily award job with the ledger kept for this data folder; see ``muster.pipelines``."""
     from muster import pipelines
-    return pipelines.run_daily_awards_fresh(spark, base, year=year)
+    root = work_dir(spark, "daily_awards", folder_key(base))
+    return pipelines.run_daily_awards(spark, base, f"{root}/ledger", f"{root}/runs", year=year)
 
 
 def ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -388,7 +390,7 @@ def cross_region_totals(spark: SparkSession, base: str, year: int = YEAR,
     """Home, partner-region and total posts per member, written as a report table ordered by name."""
     t = _t(spark, base)
     totals = regions.cross_region_totals(_posts(spark, base), t.name_attendance, year)
-    path = out_dir or work_dir(spark, "reports", "cross_region_totals", str(year))
+    path = out_dir or new_run_dir(spark, "cross_region_totals")
     totals.orderBy("pax").write.mode("overwrite").parquet(path)
     return spark.read.schema(totals.schema).parquet(path)
 

@@ -19,20 +19,10 @@ from muster.plans import achievements as ach
 from muster.plans import alerts
 from muster.plans import master as mt
 from muster.plans import reports as rp
-from muster.session import new_run_dir, path_exists, work_dir
+from muster.session import new_run_dir, path_exists
 from muster.sources import sinks
 from muster.sources.tables import SCHEMAS, Tables
 
-MASTER_PARTITION = "year_num"
-
-
-def write_master(t: Tables, path: str, as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the master table, write it as Parquet by year, and read it back."""
-    master = mt.build_master(t, as_of)
-    master.write.mode("overwrite").partitionBy(MASTER_PARTITION).parquet(path)
-    return t.spark.read.parquet(path)
-
-
 def current_master(spark: SparkSession, base: str, as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
     """The master table for the current state of the sources, rebuilt if they changed."""
     from muster import jobs
@@ -49,7 +39,7 @@ def run_report_intake(spark: SparkSession, base: str, out_dir: str) -> DataFrame
 
 def reports_current_table(spark: SparkSession, base: str) -> DataFrame:
     """Report intake into the session's work folder; returns the current reports."""
-    return run_report_intake(spark, base, work_dir(spark, "intake"))
+    return run_report_intake(spark, base, new_run_dir(spark, "intake"))
 
 
 def run_weekly_alerts(spark: SparkSession, base: str, out_dir: str | None = None,
@@ -63,7 +53,7 @@ def run_weekly_alerts(spark: SparkSession, base: str, out_dir: str | None = None
     4. write a confirmation listing the leaders notified.
     Returns the alert lines written.
     """
-    out_dir = out_dir or work_dir(spark, "weekly_alerts", as_of.isoformat())
+    out_dir = out_dir or new_run_dir(spark, "weekly_alerts")
     t = Tables(spark, base)
     posts = current_master(spark, base, as_of)
     lapsed, overdue = alerts.alert_sets(posts, as_of)
@@ -77,12 +67,42 @@ def run_weekly_alerts(spark: SparkSession, base: str, out_dir: str | None = None
     return lines
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of its own and read it back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def member_names_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the member name snapshot."""
+    from muster import jobs
+    return written(jobs.member_names(spark, base), "member_names")
+
+
+def report_quarantine_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the reports that validation rejects."""
+    from muster import jobs
+    return written(jobs.report_quarantine(spark, base), "report_quarantine")
+
+
+def award_message_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """Write one outbox row per pending award."""
+    from muster import jobs
+    return written(jobs.award_messages(spark, base), "award_messages")
+
+
 def seed_ledger(spark: SparkSession, source: DataFrame, ledger_path: str) -> None:
-    """Create the run ledger from the source ledger when it does not exist yet."""
-    if not path_exists(spark, ledger_path):
+    """Create the run ledger from the source ledger unless it was completely written before."""
+    if not path_exists(spark, f"{ledger_path}/_SUCCESS"):
         source.write.mode("overwrite").parquet(ledger_path)
 
 
+def _unrecorded(awards: DataFrame, ledger: DataFrame, year: int) -> DataFrame:
+    held = ledger.where(F.col("year") == year).select("pax_id", "code").distinct()
+    return awards.join(held, ["pax_id", "code"], "left_anti")
+
+
 def run_daily_awards(spark: SparkSession, base: str, ledger_path: str, out_dir: str,
                      year: int = ach.DEFAULT_YEAR, run_key: str | None = None,
                      channel: str = "achievements", operator: str = "awards-operator",
@@ -91,48 +111,51 @@ def run_daily_awards(spark: SparkSession, base: str, ledger_path: str, out_dir:
 
     1. bring the master up to date (an exception stops the job here);
     2. compute this year's earned awards and diff them against the ledger;
-    3. materialise the new awards for this run (overwrite, keyed by run);
-    4. write this run's outbox, replacing an earlier attempt's;
+    3. write the new awards of this run;
+    4. write the run's outbox, replacing an unfinished one;
     5. append the new grants to the ledger, after the outbox;
     6. write a confirmation with the award count.
-    A second run on the same input finds everything in the ledger and
-    returns no rows.
+
+    The awards written in step 3 are the record of a run.  If a run stops after
+    them, the next one with the same ``run_key`` (by default the day) takes them
+    up again: it writes their outbox anew and appends the grants that the ledger
+    lacks.  A finished run is never written again; later runs of that day get
+    numbers of their own.  ``run_time`` is in UTC unless it names a zone.
     """
     t = Tables(spark, base)
     run_key = run_key or dt.date.today().isoformat()
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    if run_time.tzinfo is None:
+        run_time = run_time.replace(tzinfo=dt.timezone.utc)
     seed_ledger(spark, t.award_ledger, ledger_path)
     ledger = spark.read.schema(SCHEMAS["award_ledger"]).parquet(ledger_path)
-    run_dir = f"{out_dir}/run={run_key}"
-    posts = current_master(spark, base)
-    features = ach.member_features(posts, year)
-    earned = ach.earned_awards(ach.threshold_achievements(features, t.achievement_catalog),
-                               ach.manual_achievements(posts, year))
-    pending = ach.pending_awards(earned, t.achievement_catalog, ledger, year)
-    ordinals = ach.award_ordinals(pending, ledger, year)
-    ordinals.write.mode("overwrite").parquet(f"{run_dir}/awards")
-    awards = spark.read.parquet(f"{run_dir}/awards")
+    run_dir, number = f"{out_dir}/run={run_key}", 0
+    while path_exists(spark, f"{run_dir}/confirmation/number={number}/_SUCCESS"):
+        number += 1
+    record = f"{run_dir}/awards/number={number}"
+    if not path_exists(spark, f"{record}/_SUCCESS"):
+        posts = current_master(spark, base)
+        features = ach.member_features(posts, year)
+        earned = ach.earned_awards(ach.threshold_achievements(features, t.achievement_catalog),
+                                   ach.manual_achievements(posts, year))
+        pending = ach.pending_awards(earned, t.achievement_catalog, ledger, year)
+        ach.award_ordinals(pending, ledger, year).write.mode("overwrite").parquet(record)
+    awards = spark.read.parquet(record)
     sinks.write_outbox(ach.award_messages(awards, t.achievement_catalog, channel),
-                       f"{run_dir}/outbox")
-    grants = awards.select("pax_id", F.lit(year).cast("int").alias("year"), "code",
-                           F.lit(run_time).cast("timestamp").alias("granted_at"))
+                       f"{run_dir}/outbox/number={number}")
+    grants = _unrecorded(awards, ledger, year).select(
+        "pax_id", F.lit(year).cast("int").alias("year"), "code", F.lit(run_time).cast("timestamp").alias("granted_at"))
     grants.write.mode("append").parquet(ledger_path)
     count = awards.count()
     sinks.write_outbox(sinks.text_row(spark, operator, f"Award run {run_key}: {count} awards granted."),
-                       f"{run_dir}/confirmation")
+                       f"{run_dir}/confirmation/number={number}")
     return awards
 
 
-def run_daily_awards_fresh(spark: SparkSession, base: str, year: int = ach.DEFAULT_YEAR) -> DataFrame:
-    """One award run against a new copy of the source ledger (a first run)."""
-    root = new_run_dir(spark, "daily_award_run")
-    return run_daily_awards(spark, base, f"{root}/ledger", f"{root}/runs", year=year)
-
-
 def export_master_csv(spark: SparkSession, base: str, out_dir: str | None = None,
                       as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
     """Write the master as CSV, check the read-back, and report per-column counts."""
-    out_dir = out_dir or work_dir(spark, "master_csv")
+    out_dir = out_dir or new_run_dir(spark, "master_csv")
     master = current_master(spark, base, as_of).select(*mt.MASTER_COLUMNS)
     sinks.write_csv(master, f"{out_dir}/master.csv")
     back = sinks.read_csv(spark, f"{out_dir}/master.csv", master.schema)

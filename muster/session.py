@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,15 +52,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for tables that jobs write between steps.
 
-    It lies under the session's checkpoint folder, or under the SQL
-    warehouse folder where no checkpoint folder is configured; both are
-    shared storage on a cluster.
+    It lies under the session's checkpoint folder.  A local session without
+    one uses the SQL warehouse folder; on a cluster that would be a folder of
+    one machine, so there the setting is required.
     """
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    root = root.rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return "/".join([root, "muster", *parts])
+    root = checkpoint_dir(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return "/".join([root.rstrip("/"), "muster", *parts])
+
+
+def folder_key(base_dir: str) -> str:
+    """A short name for a data folder, to keep the outputs of different folders apart."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -77,11 +84,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or target
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open local paths."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
@@ -92,5 +94,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "DEFAULT_CONF", "build_session", "checkpoint_dir", "work_dir", "new_run_dir",
-    "ensure_checkpoint_dir", "local_path", "path_exists",
+    "ensure_checkpoint_dir", "folder_key", "path_exists",
 ]

@@ -60,16 +60,18 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 def materialized(spark: SparkSession, name: str, base_dir: str, sources: Sequence[str],
                  build: Callable[[], DataFrame], partition_by: Sequence[str] = (),
-                 sort_by: Sequence[str] = ()) -> DataFrame:
+                 sort_by: Sequence[str] = (), version: str = "1") -> DataFrame:
     """Read table ``name`` for the current state of ``sources``, writing it first if needed.
 
+    ``version`` names the rules that ``build`` applies; a new one gives a new table.
+
     The table is written to a folder of this run's own and then renamed
     into place, which is atomic: readers see a complete table or none, and
     when two jobs build it at once the second rename fails and that job
     reads the winner's table.
     """
     plan = build()
-    path = work_dir(spark, "tables", name, source_signature(spark, base_dir, sources))
+    path = work_dir(spark, "tables", name, f"v{version}-{source_signature(spark, base_dir, sources)}")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         # A folder without the marker is an interrupted write: rebuild in place.
         direct = path_exists(spark, path)

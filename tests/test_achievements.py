@@ -72,3 +72,30 @@ def test_daily_award_run_twice(spark, scratch_dir):
     outbox = spark.read.parquet(f"{root}/runs/run=d1/outbox")
     assert outbox.count() == len(first_rows)
     assert outbox.where(F.col("kind") == "award").count() == len(first_rows)
+
+
+def test_award_run_recovers_and_keeps_finished_outboxes(spark, scratch_dir, monkeypatch):
+    from muster import pipelines
+    from muster.sources import sinks
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    write = sinks.write_outbox
+
+    def stop_at(part):
+        def stopping(messages, path):
+            if f"/{part}/" in path:
+                raise RuntimeError("stopped")
+            write(messages, path)
+        return stopping
+
+    # "outbox" stops before the ledger is appended to, "confirmation" after it.
+    for part in ("outbox", "confirmation"):
+        root = os.path.join(scratch_dir, f"stopped_{part}")
+        places = f"{root}/ledger", f"{root}/runs"
+        monkeypatch.setattr(sinks, "write_outbox", stop_at(part))
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipelines.run_daily_awards(spark, base, *places, run_key="d1")
+        monkeypatch.setattr(sinks, "write_outbox", write)
+        awards = pipelines.run_daily_awards(spark, base, *places, run_key="d1").count()
+        assert awards and pipelines.run_daily_awards(spark, base, *places, run_key="d1").count() == 0
+        assert spark.read.parquet(f"{root}/runs/run=d1/outbox").count() == awards
+        assert spark.read.parquet(f"{root}/ledger").count() == read_table(spark, base, "award_ledger").count() + awards

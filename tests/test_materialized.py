@@ -1,5 +1,6 @@
 """The materialised master: reused while its sources are unchanged, rebuilt when they change."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -14,7 +15,9 @@ from muster.sources.tables import Tables
 def test_rebuilt_when_a_source_changes(spark, scratch_dir):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     base = os.path.join(scratch_dir, "feed_copy")
-    shutil.copytree(src, base)
+    os.makedirs(base)
+    for table in jobs.MASTER_SOURCES:       # file by file: folder modes of the source stay behind
+        spark.read.parquet(f"{src}/{table}.parquet").coalesce(1).write.parquet(f"{base}/{table}.parquet")
     sig = source_signature(spark, base, jobs.MASTER_SOURCES)
     first = jobs.master_table(spark, base)
     assert first.count() == mt.build_master(Tables(spark, base)).count()
@@ -24,15 +27,19 @@ def test_rebuilt_when_a_source_changes(spark, scratch_dir):
     extra = os.path.join(scratch_dir, "extra_log")
     one = spark.read.parquet(log).limit(3).withColumn("ao_id", F.lit("C-new-site"))
     one.coalesce(1).write.mode("overwrite").parquet(extra)
-    moved = os.path.join(log, "extra.parquet") if os.path.isdir(log) else None
-    if moved is None:
-        os.remove(log)
-        os.makedirs(log)
-        shutil.copy(os.path.join(src, "attendance_log.parquet"), os.path.join(log, "part-0.parquet"))
-        moved = os.path.join(log, "extra.parquet")
+    moved = os.path.join(log, "extra.parquet")
     part = [f for f in os.listdir(extra) if f.endswith(".parquet")][0]
     shutil.copy(os.path.join(extra, part), moved)
     assert source_signature(spark, base, jobs.MASTER_SOURCES) != sig
     second = jobs.master_table(spark, base)
     assert second.exceptAll(mt.build_master(Tables(spark, base))).count() == 0
     assert second.count() == mt.build_master(Tables(spark, base)).count()
+
+
+def test_runs_for_any_date_read_the_stored_posts(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    weekly = jobs.master_table(spark, base, dt.date(2023, 6, 18))
+    read = {os.path.basename(os.path.dirname(f)) for f in weekly.inputFiles()}
+    assert read and all("year_num=" in name for name in read)
+    expected = mt.build_master(Tables(spark, base), dt.date(2023, 6, 18))
+    assert weekly.exceptAll(expected).count() == 0 and weekly.count() == expected.count()
