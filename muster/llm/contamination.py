@@ -58,5 +58,10 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no item occurs, with all their columns."""
-    return docs.join(contaminated(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` in which no item occurs, with all their columns.
+
+    Each row is judged by its own text, so null and repeated ids do not matter.
+    """
+    text_hash = F.xxhash64("text")
+    found = contaminated(docs.select(text_hash.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_found"))
+    return docs.join(found.distinct(), text_hash == F.col("_found"), "left_anti").select(docs.columns)

@@ -115,6 +115,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0.  Whole texts are
     read; only ``text`` is used.  Without any learned language all get ``und``.
+    Columns of ``docs`` with the names of the two new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams))
 
@@ -136,7 +137,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
     return docs.withColumn("_identified", identify("text")).select(
-        *docs.columns, "_identified.lang_pred", "_identified.score")
+        *[c for c in docs.columns if c not in ("lang_pred", "score")], "_identified.lang_pred", "_identified.score")
 
 
 def bucket(doc_id: Column, buckets: int) -> Column:

@@ -110,3 +110,15 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int =
              .select("print", F.coalesce("component", "first").alias("component_id")))
     return (prints.join(named, "print")
             .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates in ``docs``, with all its columns.
+
+    Rows are told apart by a number of their own, so null and repeated ids do
+    not matter, and of repeated rows one stays.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+    groups = simhash_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("doc.text").alias("text")))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(first, "number", "left_semi").select("doc.*")

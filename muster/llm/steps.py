@@ -119,7 +119,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, mark: str = "") -> DataFrame:
     kept = F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")),
                        lambda s: F.substr("text", (s["a"] + 1).cast("int"), (s["b"] - s["a"]).cast("int")))
     cut = F.col("_cuts").isNotNull()
-    joined = docs.join(cuts, (docs["doc_id"] == cuts["_doc"]) & (F.xxhash64(docs["text"]) == cuts["_hash"]), "left")
+    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(cuts["_doc"]) & (F.xxhash64(docs["text"]) == cuts["_hash"]), "left")
     joined = joined.withColumn("text", F.when(cut, F.array_join(kept, mark)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType))
