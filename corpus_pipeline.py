@@ -18,14 +18,13 @@ from muster.llm.steps import saved
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a text in any language; learn from the labelled ones."""
     model = language.train_language_model(docs.select("text", "lang"))
-    found = language.with_language(docs, model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    found = language.with_language(docs.select("text", F.struct("*").alias("doc")), model)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.simhash_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates."""
+    return simhash.without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
