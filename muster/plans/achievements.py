@@ -10,9 +10,8 @@ aggregates rather than posts.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.functions import calendar
@@ -156,23 +155,52 @@ def peak_site_posts(posts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 def member_features(posts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """All yearly metrics of every member with a post in the year; missing -> 0.
 
-    Every frame is keyed by pax_id and the annual totals cover every member
-    of the year, so the merge is a chain of left joins onto that frame.
+    One scan counts posts per member, week, month and site.  These counts go
+    to their member's partition once, where each adds to its week, its month
+    and the year.
     """
-    base = annual_totals(posts, year)
-    names = (year_posts(posts, year).groupBy("pax_id").agg(F.min("pax").alias("pax")))
-    parts = [
-        member_period_peaks(posts, year),
-        travel_bonus(posts, year),
-        study_weeks(posts, year),
-        peak_week_posts(posts, year),
-        peak_month_special(posts, year),
-        peak_month_sites_led(posts, year),
-        peak_site_posts(posts, year).drop("top_ao_id"),
-    ]
-    merged = reduce(lambda acc, p: acc.join(p, "pax_id", "left"), parts, base.join(names, "pax_id"))
-    filled = merged.fillna(0, subset=FEATURE_COLUMNS + ["bd_blackops_sum_year"])
-    return filled.select("pax_id", "pax", *FEATURE_COLUMNS, "bd_blackops_sum_year")
+    standard = F.col("bd_flag") & F.col("ao_id").isNotNull()
+    counted = {"bd": standard, "q": standard & F.col("q_flag"), "forge": standard & F.col("forge_flag"),
+               "any_bd": F.col("bd_flag"), "any_q": F.col("bd_flag") & F.col("q_flag"),
+               "qsource": F.col("qsource_flag"), "blackops": F.col("blackops_flag")}
+    cells = (year_posts(posts, year)
+             .groupBy("pax_id", "week_monday", calendar.month_start(F.col("date")).alias("month_start"), "ao_id")
+             .agg(F.min("pax").alias("pax"), *[count_if(cond).alias(name) for name, cond in counted.items()])
+             .repartition("pax_id"))
+    spans = F.array(*[F.struct(F.lit(kind).alias("kind"), start.alias("start")) for kind, start in (
+        ("week", F.col("week_monday")), ("month", F.col("month_start")), ("year", F.lit(None).cast("date")))])
+    sums = [F.min("pax").alias("pax"), *[F.sum(name).alias(name) for name in counted]]
+    sites = (cells.select("pax_id", "pax", "ao_id", *counted, F.explode(spans).alias("span"))
+             .groupBy("pax_id", "span", "ao_id").agg(*sums))
+    periods = sites.groupBy("pax_id", "span").agg(
+        *sums, F.max("bd").alias("top_site"),
+        *[count_if(F.col(name) > 0).alias(f"{name}_sites") for name in ("bd", "q", "forge", "any_q")])
+
+    def peak(kind: str, value: str) -> Column:
+        return F.max(F.when(F.col("span.kind") == kind, F.expr(value)))
+
+    week = F.col("span.kind") == "week"
+    metrics = {
+        **{f"{name}_sum_{kind}_max": peak(kind, name) for name in ("bd", "q") for kind in ("week", "month")},
+        **{f"{name}_ao_count_{kind}_max": peak(kind, f"{name}_sites")
+           for name in ("bd", "q") for kind in ("week", "month")},
+        "bd_ao_count_week_extra_year": F.sum(F.when(week & (F.col("bd_sites") > 0), F.col("bd_sites") - 1)),
+        "qsource_week_count": count_if(week & (F.col("qsource") > 0)),
+        "bd_blackops_week_max": peak("week", "any_bd + blackops"),
+        "qsource_sum_month_max": peak("month", "qsource"),
+        "blackops_sum_month_max": peak("month", "blackops"),
+        "q_ao_month_max": peak("month", "any_q_sites"),
+        **{f"{name}_sum_year": peak("year", name) for name in ("bd", "q", "forge", "qsource", "blackops")},
+        "bd_ao_count_year": peak("year", "bd_sites"),
+        "q_ao_count_year": peak("year", "q_sites"),
+        "forge_count": peak("year", "forge_sites"),
+        "bd_sum_ao_max": peak("year", "top_site"),
+        "bd_blackops_sum_year": peak("year", "bd + blackops"),
+    }
+    return periods.groupBy("pax_id").agg(
+        F.min("pax").alias("pax"),
+        *[F.coalesce(metrics[name], F.lit(0)).cast("long").alias(name)
+          for name in (*FEATURE_COLUMNS, "bd_blackops_sum_year")])
 
 
 def threshold_achievements(features: DataFrame, catalog: DataFrame) -> DataFrame:
