@@ -34,4 +34,4 @@ def posts(spark, rows):
         data.append((sid, pax, pax, date, q, ao, "C1"))
     df = spark.createDataFrame(
         data, "session_id string, pax_id string, pax string, date date, q_flag boolean, ao string, ao_id string")
-    return df.withColumn("week_monday", calendar.week_monday(F.col("date")))
+    return df.withColumns({"week_monday": calendar.week_monday(F.col("date")), "year_num": F.year("date")})
