@@ -412,7 +412,8 @@ def weekly_totals(spark: SparkSession, base: str, region: str = REGION) -> DataF
 
 
 def region_coverage(spark: SparkSession, base: str) -> DataFrame:
-    return regions.region_coverage(rp.latest_versions(_t(spark, base).backblasts))
+    feed = _t(spark, base).backblasts.select("report_id", "region", "date", "ao", "ingested_at")
+    return regions.region_coverage(rp.latest_versions(feed))
 
 
 # ------------------------------------------------------------------- quality

@@ -23,12 +23,9 @@ def duplicate_reports(reports: DataFrame) -> DataFrame:
 
 def headcount_reconciliation(reports: DataFrame, log: DataFrame, channels: DataFrame) -> DataFrame:
     """Parsed attendee counts beside logged counts for every logged site-day."""
-    per_report = rp.report_rosters(reports).groupBy("report_id").agg(F.count(F.lit(1)).alias("n"))
-    resolved = (resolve_report_sites(reports.select("report_id", "region", "ao", "date"), channels)
-                .where(F.col("ao_id").isNotNull()))
-    parsed = (resolved.join(per_report, "report_id", "left")
-              .groupBy("ao_id", "date").agg(F.sum(F.coalesce("n", F.lit(0))).cast("long")
-                                            .alias("parsed")))
+    counted = rp.with_roster_lines(reports).select("region", "ao", "date", F.size(rp.attendees()).alias("n"))
+    parsed = (resolve_report_sites(counted, channels).where(F.col("ao_id").isNotNull())
+              .groupBy("ao_id", "date").agg(F.sum("n").cast("long").alias("parsed")))
     logged = log.groupBy("ao_id", "date").agg(F.count("user_id").alias("logged"))
     return (logged.join(parsed, ["ao_id", "date"], "left")
             .select("ao_id", "date", "logged", "parsed",
@@ -47,19 +44,16 @@ def report_parse_issues(reports: DataFrame) -> DataFrame:
     member = _header_of(body, text.MEMBER_LINE)
     leader = _header_of(body, text.LEADER_LINE)
     lost_form = r"(?iuU)^(?:pax|q)(?:<@|\s<|:<)"
-    flagged = with_text.select(
-        "report_id", "pax_count", "fng_count",
+    parsed = F.size(rp.attendees())
+    flagged = rp.with_roster_lines(with_text).select(
+        "report_id",
         member.isNull().alias("no_member_line"),
         leader.isNull().alias("no_leader_line"),
         (F.coalesce(member.rlike(lost_form), F.lit(False))
-         | F.coalesce(leader.rlike(lost_form), F.lit(False))).alias("lost_mention"))
-    rosters = rp.report_rosters(with_text).groupBy("report_id").agg(F.count(F.lit(1)).alias("n"))
-    out = flagged.join(rosters, "report_id", "left").withColumn(
-        "count_mismatch",
-        F.coalesce("pax_count", F.lit(0))
-        != F.coalesce("n", F.lit(0)) + F.coalesce("fng_count", F.lit(0)))
+         | F.coalesce(leader.rlike(lost_form), F.lit(False))).alias("lost_mention"),
+        (F.coalesce("pax_count", F.lit(0)) != parsed + F.coalesce("fng_count", F.lit(0))).alias("count_mismatch"))
     flags = ["no_member_line", "no_leader_line", "lost_mention", "count_mismatch"]
-    return (out.where(F.col(flags[0]) | F.col(flags[1]) | F.col(flags[2]) | F.col(flags[3]))
+    return (flagged.where(F.col(flags[0]) | F.col(flags[1]) | F.col(flags[2]) | F.col(flags[3]))
             .select("report_id", *flags))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions import activity, text
@@ -53,18 +53,24 @@ def with_roster_lines(reports: DataFrame, member_pattern: str = text.MEMBER_LINE
     })
 
 
-def report_rosters(reports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def attendees() -> Column:
+    """Distinct members that the roster lines of a report mention."""
+    return F.array_distinct(text.mentions(F.concat_ws("", "pax_line", "q_line")))
+
+
+def report_rosters(reports: DataFrame, keep: tuple[str, ...] = (), member_pattern: str = text.MEMBER_LINE,
+                   leader_pattern: str = text.LEADER_LINE) -> DataFrame:
     """One row per distinct (report, mentioned member) with a leader flag.
 
     Members are the mentions of the member line followed by the leader line,
     so leaders also count as attendees.  The parse is a narrow projection
-    plus ``explode``; it needs no join back to the report.
+    plus ``explode``; it needs no join back to the report.  Other patterns for
+    the header lines can save mentions that a header without a colon takes up.
     """
-    lines = with_roster_lines(reports)
-    attendees = F.array_distinct(text.mentions(F.concat_ws("", "pax_line", "q_line")))
+    lines = with_roster_lines(reports, member_pattern, leader_pattern)
     leaders = text.mentions(F.col("q_line"))
     return (lines
-            .select("report_id", *keep, F.explode(attendees).alias("pax_id"),
+            .select("report_id", *keep, F.explode(attendees()).alias("pax_id"),
                     leaders.alias("_leaders"))
             .withColumn("q_flag", F.array_contains("_leaders", F.col("pax_id")))
             .drop("_leaders"))
