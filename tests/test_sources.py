@@ -18,6 +18,9 @@ def test_read_regions(spark):
     df = read_regions(spark, pairs, "site_leaders", prefix="no")
     assert {r["region"] for r in df.select("region").distinct().collect()} == {"north"}
     assert df.count() == read_table(spark, pairs[0][1], "site_leaders").count()
+    both = {r["region"]: r["count"] for r in
+            read_regions(spark, pairs[:2], "site_leaders").groupBy("region").count().collect()}
+    assert both == {region: read_table(spark, base, "site_leaders").count() for region, base in pairs[:2]}
 
 
 def test_read_directory(spark, scratch_dir):
