@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.plans import achievements as ach
-from muster.plans import alerts, directory, graph, models, quality, regions, schedule, summaries
+from muster.plans import alerts, directory, followups, graph, models, quality, regions, schedule, summaries
 from muster.plans import master as mt
 from muster.plans import reports as rp
 from muster.sources.materialized import materialized
@@ -24,9 +24,6 @@ from muster.sources.tables import Tables
 
 AS_OF = mt.DEFAULT_AS_OF
 YEAR = ach.DEFAULT_YEAR
-# The region the single-region weekday series are reported for by default.
-REGION = "danquolis-0000"
-
 
 # Source tables the master table is derived from.
 MASTER_SOURCES = ("backblasts", "attendance_log", "member_directory", "channel_directory",
@@ -202,6 +199,31 @@ def alert_run_summary(spark: SparkSession, base: str, as_of: dt.date = AS_OF) ->
     return alerts.alert_run_summary(lines, lapsed, overdue)
 
 
+def alerts_by_member_id(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return followups.alerts_by_member_id(_posts(spark, base), _t(spark, base).site_leaders, as_of)
+
+
+# ---------------------------------------------------------------- follow-ups
+
+def report_reminders(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return followups.report_reminders(missing_sessions(spark, base), t.attendance_log, t.channel_directory,
+                                      t.site_leaders, as_of)
+
+
+def newcomer_digests(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return followups.newcomer_lines(_current(spark, base), _t(spark, base).site_leaders, as_of)
+
+
+def report_sites(spark: SparkSession, base: str) -> DataFrame:
+    return followups.report_sites(_current(spark, base), _t(spark, base).channel_directory,
+                                  missing_sessions(spark, base))
+
+
+def roster_repairs(spark: SparkSession, base: str) -> DataFrame:
+    return followups.roster_repairs(_current(spark, base))
+
+
 # -------------------------------------------------------------- achievements
 
 def member_site_period_counts(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
@@ -322,6 +344,10 @@ def weekly_summary(spark: SparkSession, base: str, start=summaries.SUMMARY_START
     return summaries.weekly_summary(_posts(spark, base), start, end)
 
 
+def legacy_week_totals(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.legacy_week_totals(_posts(spark, base))
+
+
 def region_weekly_summary(spark: SparkSession, base: str) -> DataFrame:
     return summaries.region_weekly_summary(_posts(spark, base))
 
@@ -395,20 +421,24 @@ def cross_region_totals(spark: SparkSession, base: str, year: int = YEAR,
     return spark.read.schema(totals.schema).parquet(path)
 
 
-def weekday_index(spark: SparkSession, base: str, region: str = REGION) -> DataFrame:
-    return regions.weekday_index(_current(spark, base), region)
+def weekday_index(spark: SparkSession, base: str, region: str | None = None) -> DataFrame:
+    reports = _current(spark, base)
+    return regions.weekday_index(reports, region or regions.widest_region(reports))
 
 
-def weekday_relativity(spark: SparkSession, base: str, region: str = REGION) -> DataFrame:
-    return regions.weekday_relativity(_current(spark, base), region)
+def weekday_relativity(spark: SparkSession, base: str, region: str | None = None) -> DataFrame:
+    reports = _current(spark, base)
+    return regions.weekday_relativity(reports, region or regions.widest_region(reports))
 
 
-def daily_total_relativity(spark: SparkSession, base: str, region: str = REGION) -> DataFrame:
-    return regions.daily_total_relativity(_current(spark, base), region)
+def daily_total_relativity(spark: SparkSession, base: str, region: str | None = None) -> DataFrame:
+    reports = _current(spark, base)
+    return regions.daily_total_relativity(reports, region or regions.widest_region(reports))
 
 
-def weekly_totals(spark: SparkSession, base: str, region: str = REGION) -> DataFrame:
-    return regions.weekly_totals(_current(spark, base), region)
+def weekly_totals(spark: SparkSession, base: str, region: str | None = None) -> DataFrame:
+    reports = _current(spark, base)
+    return regions.weekly_totals(reports, region or regions.widest_region(reports))
 
 
 def region_coverage(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.plans import achievements as ach
-from muster.plans import alerts
+from muster.plans import alerts, followups
 from muster.plans import master as mt
 from muster.plans import reports as rp
 from muster.session import new_run_dir, path_exists
@@ -92,6 +92,22 @@ def award_message_outbox(spark: SparkSession, base: str) -> DataFrame:
     return written(jobs.award_messages(spark, base), "award_messages")
 
 
+def run_report_reminders(spark: SparkSession, base: str, as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
+    """Write a reminder for each session without a report to the outbox; returns all such sessions."""
+    from muster import jobs
+    reminders = written(jobs.report_reminders(spark, base, as_of), "report_reminders")
+    sinks.write_outbox(followups.reminder_messages(reminders), new_run_dir(spark, "report_reminder_outbox"))
+    return reminders
+
+
+def run_newcomer_digests(spark: SparkSession, base: str, as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
+    """Write a line for each recent session with newcomers to the outbox; returns the lines."""
+    from muster import jobs
+    lines = written(jobs.newcomer_digests(spark, base, as_of), "newcomer_lines")
+    sinks.write_outbox(followups.newcomer_messages(lines), new_run_dir(spark, "newcomer_outbox"))
+    return lines
+
+
 def seed_ledger(spark: SparkSession, source: DataFrame, ledger_path: str) -> None:
     """Create the run ledger from the source ledger unless it was completely written before."""
     if not path_exists(spark, f"{ledger_path}/_SUCCESS"):
