@@ -19,8 +19,6 @@ MEMBER_LINE = r"(?iuU)(?:pax(?::\s|\s<|<@|:<|\s:)|_pax:)([^\n]*)\n"
 LEADER_LINE = r"(?iuU)(?:q(?::\s|\s<|<@|:<|\s:)|_q:)([^\n]*)\n"
 # A member mention, "<@USERID>" or "<@USERID|label>"; the label stays in the id.
 MENTION = r"<@([^>\n]*)>"
-# Header forms that swallow the first mention's "<".
-LOST_MENTION_HEADER = r"(?iuU)(?:pax|q)(?:<@|\s<|:<)"
 # Labelled single-line fields such as "Achievement: iron".
 FIELD_TEMPLATE = r"(?iuU){label}:([^\n]*)\n"
 # Unicode white space as Python's str.strip() sees it: Unicode White_Space

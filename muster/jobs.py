@@ -29,7 +29,7 @@ YEAR = ach.DEFAULT_YEAR
 MASTER_SOURCES = ("backblasts", "attendance_log", "member_directory", "channel_directory",
                   "q_overrides")
 # Raise this when report parsing or activity rules change, so stored tables are rebuilt.
-MASTER_VERSION = "1"
+MASTER_VERSION = "2"
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -47,7 +47,7 @@ def _posts(spark: SparkSession, base: str) -> DataFrame:
     Partitioned by ``year_num`` and sorted by date within files.  They hold no
     home site, which depends on the date of a run, so runs for any date read them.
     """
-    columns = [c for c in mt.MASTER_COLUMNS if c != "home_ao"]
+    columns = [*[c for c in mt.MASTER_COLUMNS if c != "home_ao"], "q_flag_reported"]
     return materialized(spark, "master_posts", base, MASTER_SOURCES,
                         lambda: mt.master_posts(_t(spark, base)).select(*columns),
                         partition_by=("year_num",), sort_by=("year_num", "date"), version=MASTER_VERSION)
@@ -152,8 +152,7 @@ def home_site(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFra
 
 
 def apply_q_overrides(spark: SparkSession, base: str) -> DataFrame:
-    t = _t(spark, base)
-    return mt.override_matches(mt.unmerged_posts(t), t.q_overrides)
+    return mt.override_matches(_posts(spark, base), _t(spark, base).q_overrides)
 
 
 # -------------------------------------------------------------------- alerts

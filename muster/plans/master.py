@@ -130,22 +130,23 @@ def unmerged_posts(t, rules=activity.ACTIVITY_RULES) -> DataFrame:
 
 
 def override_matches(posts: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Posts matched by a hand correction on (pax, date), with old and new flag.
+    """Master posts matched by a hand correction on (pax, date), with old and new flag.
 
     Several overrides of one post resolve to true when any says true.
     """
     fixes = (overrides.groupBy("pax", "date")
              .agg(F.bool_or("q_flag").alias("q_flag_after")))
     return (posts.join(fixes, ["pax", "date"], "inner")
-            .select("session_id", "pax_id", F.col("q_flag").alias("q_flag_before"),
+            .select("session_id", "pax_id", F.col("q_flag_reported").alias("q_flag_before"),
                     "q_flag_after"))
 
 
 def apply_overrides(posts: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Correct the leader flags; ``q_flag_reported`` keeps what the report or log said."""
     fixes = (overrides.groupBy("pax", "date")
              .agg(F.bool_or("q_flag").alias("_fixed")))
     return (posts.join(fixes, ["pax", "date"], "left")
-            .withColumn("q_flag", F.coalesce(F.col("_fixed"), F.col("q_flag")))
+            .withColumns({"q_flag": F.coalesce(F.col("_fixed"), F.col("q_flag")), "q_flag_reported": F.col("q_flag")})
             .drop("_fixed"))
 
 

@@ -60,8 +60,10 @@ def lapse_examples(posts: DataFrame, cutoffs: list[dt.date], latest: dt.date) ->
         F.sum("n").alias("posts_56"),
         F.count(F.lit(1)).alias("days_active_56"),
         F.sum("q").alias("leads_56"))
-    history = (days.withColumn("t", F.explode(F.filter(arr, lambda t: d <= t)))
-               .groupBy("pax_id", "t").agg(F.sum("n").alias("history_posts")))
+    # One sum per cutoff and member, so no day is copied to the cutoffs after it.
+    totals = F.array(*[F.struct(F.lit(t).alias("t"), F.sum(F.when(d <= F.lit(t), F.col("n"))).alias("history_posts"))
+                       for t in cutoffs])
+    history = days.groupBy("pax_id").agg(totals.alias("totals")).select("pax_id", F.inline("totals"))
     future = (days.withColumn("t", F.explode(F.filter(
         arr, lambda t: (d > t) & (d <= F.date_add(t, HORIZON_DAYS)))))
         .select("pax_id", "t").distinct().withColumn("came_back", F.lit(1)))

@@ -36,10 +36,12 @@ def current_reports(backblasts: DataFrame, start=VALID_FROM, end=VALID_TO) -> Da
 
 def report_quarantine(backblasts: DataFrame, start=VALID_FROM, end=VALID_TO) -> DataFrame:
     """Current versions that fail validation, with the first failing check."""
-    latest = latest_versions(backblasts)
+    # Only whether there is a text matters, so texts are not shuffled.
+    latest = latest_versions(backblasts.select(
+        "report_id", "date", "ao", F.col("backblast").isNotNull().alias("has_text"), "ingested_at"))
     reason = (F.when(~F.coalesce(valid_date(F.col("date"), start, end), F.lit(False)), "bad_date")
               .when(F.col("ao").isNull(), "no_site")
-              .when(F.col("backblast").isNull(), "no_text"))
+              .when(~F.col("has_text"), "no_text"))
     return (latest.select("report_id", reason.alias("reason"), "date", "ingested_at")
             .where(F.col("reason").isNotNull()))
 

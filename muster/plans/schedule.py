@@ -169,19 +169,13 @@ def schedule_adherence(entries: DataFrame, reports: DataFrame) -> DataFrame:
                            calendar.iso_dow(d).alias("iso_dow"))
             .groupBy("region", "ao", "quarter", "iso_dow")
             .agg(F.count(F.lit(1)).alias("sessions_held")))
-    # Days of each weekday in each quarter, generated from the entries' quarters.
-    quarters = entries.select("quarter").distinct()
-    days = quarters.select(
-        "quarter",
-        F.explode(F.sequence(F.col("quarter"),
-                             F.date_sub(F.add_months(F.col("quarter"), 3), 1))).alias("d"))
-    per_dow = (days.groupBy("quarter", calendar.iso_dow(F.col("d")).alias("iso_dow"))
-               .agg(F.count(F.lit(1)).alias("weeks_in_quarter")))
+    quarter = F.col("quarter")
+    first = F.pmod(F.col("iso_dow") - calendar.iso_dow(quarter), F.lit(7))      # days until that weekday
+    weeks = F.floor((F.datediff(F.add_months(quarter, 3), quarter) - 1 - first) / 7) + 1
     return (entries.join(held, ["region", "ao", "quarter", "iso_dow"], "left")
-            .join(per_dow, ["quarter", "iso_dow"], "inner")
             .select("region", "ao", "quarter", "iso_dow",
                     F.coalesce("sessions_held", F.lit(0)).cast("long").alias("sessions_held"),
-                    F.col("weeks_in_quarter").cast("long")))
+                    weeks.cast("long").alias("weeks_in_quarter")))
 
 
 __all__ = ["schedule_rows", "schedule_entries", "schedule_adherence", "table_rows"]
