@@ -40,9 +40,9 @@ def refresh_master(t, previous_master: DataFrame, previous_reports: DataFrame,
     """
     channels = t.channel_directory
     changed = new_reports.where(F.col("report_id").isNotNull()).select("report_id").distinct()
-    current = rp.current_reports(t.backblasts)
-    changed_now = current.join(changed, "report_id", "left_semi")
+    changed_now = rp.current_reports(t.backblasts.join(changed, "report_id", "left_semi"))
     changed_before = previous_reports.join(changed, "report_id", "left_semi")
+    current = previous_reports.join(changed, "report_id", "left_anti").unionByName(changed_now)
     resolved_now = mt.resolve_report_sites(changed_now, channels)
     resolved_before = mt.resolve_report_sites(changed_before, channels)
     affected = (_site_days(resolved_now).unionByName(_site_days(resolved_before))
@@ -60,20 +60,20 @@ def refresh_master(t, previous_master: DataFrame, previous_reports: DataFrame,
                      member_names(t.member_directory))
     fresh = calendar.with_calendar(mt.apply_overrides(fresh, t.q_overrides))
 
-    is_backfill = F.col("report_id").isNull()
-    stale_backfill = (previous_master.where(is_backfill)
-                      .join(affected, ["ao_id", "date"], "left_semi").select("session_id").distinct())
-    kept = (previous_master.join(changed, "report_id", "left_anti")
-            .join(stale_backfill, "session_id", "left_anti"))
-    dropped_names = (previous_master.join(changed, "report_id", "left_semi").select("pax")
-                     .unionByName(previous_master.join(stale_backfill, "session_id", "left_semi")
-                                  .select("pax")))
-    touched = dropped_names.unionByName(fresh.select("pax")).distinct()
+    # Each row of the old master is looked up once: it goes if its report changed,
+    # or if it fills a site-day whose reports or log rows changed.
+    fills = F.when(F.col("report_id").isNull(), F.col("ao_id"))
+    marked = (previous_master.withColumn("_fills", fills)
+              .join(changed.withColumn("_changed", F.lit(True)), "report_id", "left")
+              .join(affected.select(F.col("ao_id").alias("_fills"), "date", F.lit(True).alias("_refilled")),
+                    ["_fills", "date"], "left"))
+    stale = F.col("_changed").isNotNull() | F.col("_refilled").isNotNull()
+    kept = marked.where(~stale).select(*mt.MASTER_COLUMNS)
+    touched = marked.where(stale).select("pax").union(fresh.select("pax")).distinct()
 
-    posts = kept.drop("home_ao").unionByName(fresh.select(*[c for c in mt.MASTER_COLUMNS if c != "home_ao"]))
+    posts = kept.unionByName(fresh.withColumn("home_ao", F.lit(None).cast("string")).select(*mt.MASTER_COLUMNS))
     home = mt.home_site(posts.join(touched, "pax", "left_semi"), as_of).select(
         "pax", F.col("home_ao").alias("_new_home"))
-    old_home = kept.select("pax", "home_ao").distinct()
-    return (posts.join(old_home, "pax", "left").join(home, "pax", "left")
+    return (posts.join(home, "pax", "left")
             .withColumn("home_ao", F.coalesce("_new_home", "home_ao", F.lit("unknown")))
             .select(*mt.MASTER_COLUMNS))
