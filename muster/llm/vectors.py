@@ -3,8 +3,9 @@
 Vectors of one label are dealt into shards of bounded size, and each shard
 gets its own hierarchical graph.  Every vector is looked up in every shard of
 its label.  A sample of the lookups is audited against all vectors of the
-shard, and beams are widened until the audit passes.  Links are verified in
-double precision and joined to components.
+shard, and beams are widened until the audit passes; where even wide beams miss
+some, all vectors are compared.  Links are verified in double precision and
+joined to components.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from muster.llm.steps import components, saved
 SHARD_SIZE = 8192
 AUDITED = 64
 RECALL = 0.98
+# Wider beams take longer than comparing all vectors of a shard.
+BEAMS = (16, 32, 64)
 
 
 class Graph:
@@ -118,18 +121,26 @@ class Graph:
         return np.flatnonzero(seen)
 
 
-def links_found(queries: np.ndarray, graph: Graph, cosine: float) -> np.ndarray:
-    """Matrix of links from ``queries`` to the graph's vectors, with beams as wide as audits ask."""
-    beam = 16
+def links_found(queries: np.ndarray, graph: Graph, cosine: float, same: bool = False) -> np.ndarray:
+    """Matrix of links from ``queries`` to the graph's vectors, with beams as wide as audits ask.
+
+    Each audited query must find its links or, if it has none, its nearest
+    vector.  With ``same`` the queries are the graph's vectors, and their
+    matches with themselves do not count.
+    """
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[audited] @ graph.vectors.T >= cosine
-    while True:
-        recalled = np.zeros_like(truth)
-        for row, i in enumerate(audited):
-            recalled[row, graph.within(queries[i], cosine, beam)] = True
-        if (recalled & truth).sum() >= RECALL * truth.sum() or beam >= len(graph.vectors):
+    near = queries[audited] @ graph.vectors.T
+    if same:
+        near[np.arange(len(audited)), audited] = -2
+    least = np.minimum(cosine, near.max(1) - 1e-5)
+    truth = near >= least[:, None]
+    for beam in BEAMS:
+        recalls = [truth[row, graph.within(queries[i], least[row], beam)].sum() / truth[row].sum()
+                   for row, i in enumerate(audited)]
+        if np.mean(recalls) >= RECALL:
             break
-        beam *= 2
+    else:
+        return np.concatenate([queries[i:i + 512] @ graph.vectors.T >= cosine for i in range(0, len(queries), 512)])
     found = np.zeros((len(queries), len(graph.vectors)), bool)
     for i, query in enumerate(queries):
         found[i, graph.within(query, cosine, beam)] = True
@@ -167,7 +178,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, shard_size:
                     sides.append((units, graph))
                 (a, first), (b, second) = sides
                 slack = cosine - 1e-5       # of single precision
-                found = links_found(a.astype(np.float32), second, slack)
+                found = links_found(a.astype(np.float32), second, slack, row.same)
                 found |= found.T if row.same else links_found(b.astype(np.float32), first, slack).T
                 for i in range(len(a)):
                     hits = np.flatnonzero(found[i])

@@ -46,6 +46,20 @@ def test_vector_groups_equal_brute_force(spark, shard_size):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(300, 308))
 
 
+def test_lone_links_are_found_where_the_graph_misses_them():
+    class Cut(vectors.Graph):
+        """A graph whose walks reach nothing."""
+        def within(self, query, cosine, beam):
+            return np.zeros(0, np.int64)
+
+    points = np.random.default_rng(3).normal(size=(400, 16)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    queries = points[200:].copy()
+    queries[1] = points[5]
+    expected = queries @ points[:200].T >= 0.93
+    assert expected[1, 5] and (vectors.links_found(queries, Cut(points[:200]), 0.93) == expected).all()
+
+
 def test_network_gradients():
     rng = np.random.default_rng(1)
     weights = {k: v.astype(float) * 3 for k, v in recurrent.new_weights().items()}
