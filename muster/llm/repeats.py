@@ -1,9 +1,11 @@
 """Passages that repeat across a corpus, found by hashing lines and their sentences.
 
 Lines are cut into units at sentence ends, so a passage is found wherever its
-lines break; neighbouring short sentences form one unit.  Units are normalised and hashed, equal
-digests are grouped over the whole corpus, the earliest occurrence stays and
-the others are reported with their offsets in the original text.
+lines break.  Short units are hashed together with their neighbours, in every
+shortest run that is long enough, so what stands around a passage does not
+matter.  Runs are normalised and hashed, equal digests are grouped over the
+whole corpus, the earliest occurrence stays and the others are reported with
+their offsets in the original text.
 """
 
 from __future__ import annotations
@@ -20,44 +22,45 @@ from pyspark.sql import functions as F
 from muster.llm.steps import cut_spans, saved
 
 SENTENCE = re.compile(r"[^\n\r.!?]+[.!?]*")
-# Shorter units recur by chance.
+# Shorter runs recur by chance.
 LEAST_WORDS = 8
 
 
-def text_units(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
-    """``(start, end, normalised text)`` of each unit of at least ``least_words`` words."""
-    start = end = 0
-    short: list[str] = []
-
-    def joined() -> Iterator[tuple[int, int, str]]:
-        if len(short) >= least_words:
-            yield start, end, " ".join(short)
-        short.clear()
+def text_runs(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, normalised text)`` of the shortest runs of units with at least ``least_words`` words.
 
+    From each unit one run goes forward and one back, so these runs cover every
+    passage of whole units that is long enough.  A long unit is a run by itself.
+    """
+    units, totals = [], [0]
     for sentence in SENTENCE.finditer(text):
         words = sentence[0].lower().split()
-        if len(words) >= least_words or sentence.start() != end:
-            yield from joined()
-        if len(words) >= least_words:
-            yield *sentence.span(), " ".join(words)
-            end = sentence.end()
-            continue
-        if not short:
-            start = sentence.start()
-        short += words
-        end = sentence.end()
-    yield from joined()
-
-
-def hashed_units(docs: DataFrame, least_words: int) -> DataFrame:
-    """``(doc_id, text_hash, start, end, high, low)`` of each unit; ``high, low`` are a 128-bit digest."""
+        if words:
+            units.append((*sentence.span(), " ".join(words)))
+            totals.append(totals[-1] + len(words))
+    runs, first, last = {}, 0, 0
+    for i in range(len(units)):
+        while last < len(units) and totals[last] - totals[i] < least_words:
+            last += 1
+        if totals[last] - totals[i] >= least_words:
+            runs[i, last] = None
+        while totals[i + 1] - totals[first + 1] >= least_words:
+            first += 1
+        if totals[i + 1] - totals[first] >= least_words:
+            runs[first, i + 1] = None
+    for first, last in runs:
+        yield units[first][0], units[last - 1][1], " ".join([unit for _, _, unit in units[first:last]])
+
+
+def hashed_runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, text_hash, start, end, high, low)`` of each run; ``high, low`` are a 128-bit digest."""
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             places, digests = [], []
             for row, text in enumerate(frame["text"]):
-                for start, end, unit in text_units(text, least_words):
+                for start, end, run in text_runs(text, least_words):
                     places.append((row, start, end))
-                    digests.append(xxhash.xxh3_128_digest(unit.encode()))
+                    digests.append(xxhash.xxh3_128_digest(run.encode()))
             places = np.array(places, np.int64).reshape(-1, 3)
             digests = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
             rows = frame.iloc[places[:, 0]]
@@ -71,23 +74,26 @@ def hashed_units(docs: DataFrame, least_words: int) -> DataFrame:
 
 
 def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Units to remove from ``docs (doc_id, text)``, each with the occurrence that stays.
+    """Runs of units to remove from ``docs (doc_id, text)``, each with the occurrence that stays.
 
     Columns: ``doc_id, text_hash, start, end, kept_doc_id, kept_start``;
     positions count code points.  The occurrence with the smallest ``doc_id``
-    and offset stays.  Case and spacing do not matter.  Units of fewer than
-    ``least_words`` words, null texts and null ids are left alone.  Repeated
-    rows with one id are the same occurrence.  Other columns are ignored.
+    and offset stays, and so do those that overlap it.  Runs of short units may
+    overlap each other.  Case, spacing and line breaks between units do not matter.
+    Passages of fewer than ``least_words`` words, null texts and null ids are
+    left alone.  Repeated rows with one id are the same occurrence.  Other
+    columns are ignored.
     """
-    units = saved(hashed_units(docs, least_words), "text_units")
-    place = F.struct("doc_id", "start")
-    first = (units.groupBy("high", "low").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+    runs = saved(hashed_runs(docs, least_words), "text_runs")
+    place = F.struct("doc_id", "start", "end")
+    first = (runs.groupBy("high", "low").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
              .where("kept < last").select("high", "low", "kept"))
-    return (units.join(first, ["high", "low"]).where(place > F.col("kept"))
+    apart = (F.col("doc_id") > F.col("kept.doc_id")) | (F.col("start") >= F.col("kept.end"))
+    return (runs.join(first, ["high", "low"]).where(apart)
             .select("doc_id", "text_hash", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.start").alias("kept_start")))
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with repeated units cut from ``text``; all rows and columns stay."""
+    """``docs`` with repeated passages cut from ``text``; all rows and columns stay."""
     return cut_spans(docs, repeated_units(docs, least_words))
