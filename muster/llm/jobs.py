@@ -7,12 +7,14 @@ that can be compared between runs; the operators return the texts and spans.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.llm import chat, contamination, credentials, language, packing, repeats, scoring, sharding, simhash, vectors
+from muster.llm import (centroids, chat, contamination, credentials, language, licenses, packing, repeats, scoring,
+                        sharding, simhash, steps, vectors, whitening)
 from muster.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -106,6 +108,32 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     return packing.packed_sequences(read(spark, base_dir, "documents"), vocabulary(tokenizer_dir))
 
 
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's cluster of eight, its squared distance, and the spread of the clusters."""
+    rows = steps.saved(centroids.clustered_vectors(read(spark, base_dir, "embeddings")), "clusters")
+    spread = rows.groupBy("cluster", "centroid").agg(F.sum("distance").alias("cluster_inertia")).collect()
+    # One row for each of the eight clusters.
+    clusters = spark.createDataFrame(
+        [(c["cluster"], c["cluster_inertia"], sum(other["cluster_inertia"] for other in spread),
+          hashlib.sha256(",".join(map(str, c["centroid"])).encode()).hexdigest()) for c in spread],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.drop("centroid").join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: licences that it names or states, and where plain names stand."""
+    return licenses.licensed_documents(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's place along each of 16 uncorrelated components of unit variance."""
+    rows = whitening.whitened_vectors(read(spark, base_dir, "embeddings"))
+    return (rows.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "each"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "each.whitened", "each.explained",
+                    "identity_error"))
+
+
 def vocabulary(tokenizer_dir: str | None = None) -> str:
     """The text of the vocabulary file in ``tokenizer_dir``."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:

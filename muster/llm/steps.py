@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,3 +127,16 @@ def cut_spans(docs: DataFrame, spans: DataFrame, mark: str = "") -> DataFrame:
         joined = joined.withColumn("n_chars", F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType))
                                    .otherwise(F.col("n_chars")))
     return joined.select(docs.columns)
+
+
+def matrix(column: pa.Array, width: int | None = None) -> np.ndarray:
+    """A column of equally long lists as a matrix with one row each; whole numbers become 64-bit."""
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    values = values.astype(np.int64) if values.dtype.kind == "i" else values
+    return values.reshape(len(column), len(values) // max(1, len(column)) if width is None else width)
+
+
+def vector_column(rows: np.ndarray) -> pa.Array:
+    """A matrix as a column of lists."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))
