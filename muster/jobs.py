@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.plans import achievements as ach
+from muster.plans import award_history as history
 from muster.plans import alerts, directory, followups, graph, models, quality, regions, schedule, summaries
 from muster.plans import master as mt
 from muster.plans import reports as rp
@@ -326,6 +327,12 @@ def daily_award_run(spark: SparkSession, base: str, year: int = YEAR) -> DataFra
     return pipelines.run_daily_awards(spark, base, f"{root}/ledger", f"{root}/runs", year=year)
 
 
+def award_history(spark: SparkSession, base: str) -> DataFrame:
+    """Awards earned in any year, with the day and whether the ledger has them."""
+    t = _t(spark, base)
+    return history.award_history(_posts(spark, base), t.achievement_catalog, t.award_ledger)
+
+
 def ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ach.ledger_anomalies(t.award_ledger, t.achievement_catalog, t.member_directory)
