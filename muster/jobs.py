@@ -50,7 +50,7 @@ def _posts(spark: SparkSession, base: str) -> DataFrame:
     """
     columns = [*[c for c in mt.MASTER_COLUMNS if c != "home_ao"], "q_flag_reported"]
     return materialized(spark, "master_posts", base, MASTER_SOURCES,
-                        lambda: mt.master_posts(_t(spark, base)).select(*columns),
+                        lambda: mt.master_posts(_t(spark, base), reports=_current(spark, base)).select(*columns),
                         partition_by=("year_num",), sort_by=("year_num", "date"), version=MASTER_VERSION)
 
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.functions import activity, calendar, text
+from muster.functions import activity, calendar
 from muster.plans import reports as rp
 from muster.plans.directory import member_names
 
@@ -95,21 +95,16 @@ def backfill_posts(missing: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def reported_posts(resolved: DataFrame, rules=activity.ACTIVITY_RULES) -> DataFrame:
-    """One post per distinct member mentioned in a current report."""
-    body = F.col("backblast")
-    enriched = resolved.withColumns({
-        "title": text.report_title(body),
-        "achievement": text.labelled_field(body, "achievement"),
-        "points": text.labelled_field(body, "points"),
-    })
-    enriched = rp.with_activity_flags(enriched, rules=rules)
-    keep = ("region", "date", "ao", "ao_id", "pax_count", "fng_count", "backblast",
-            "achievement", "points", "ruck_flag", "qsource_flag", "blackops_flag",
-            "forge_flag", "bd_flag")
-    rosters = rp.report_rosters(enriched, keep=keep)
-    return rosters.withColumn(
-        "session_id", F.concat(F.lit("r:"), F.col("report_id").cast("string")))
+def reported_posts(parsed: DataFrame) -> DataFrame:
+    """One post per member that a report mentions; ``parsed`` as from ``reports.parsed_reports``, with ``ao_id``."""
+    return parsed.select(
+        "report_id", "region", "date", "ao", "ao_id", "pax_count", "fng_count", "achievement", "points",
+        "ruck_flag", "qsource_flag", "blackops_flag", "forge_flag", "bd_flag", F.inline("attendees"),
+        session_of_report().alias("session_id"))
+
+
+def session_of_report() -> Column:
+    return F.concat(F.lit("r:"), F.col("report_id").cast("string"))
 
 
 def named(posts: DataFrame, names: DataFrame) -> DataFrame:
@@ -118,15 +113,19 @@ def named(posts: DataFrame, names: DataFrame) -> DataFrame:
     return posts.join(known, "pax_id", "inner")
 
 
-def unmerged_posts(t, rules=activity.ACTIVITY_RULES) -> DataFrame:
-    """Named posts, reported and back-filled, before overrides and home site."""
-    reports = rp.current_reports(t.backblasts)
-    resolved = resolve_report_sites(reports, t.channel_directory)
-    parsed = reported_posts(resolved, rules)
-    missing = missing_sessions(resolved, t.attendance_log, t.channel_directory)
-    filled = backfill_posts(missing, t.attendance_log)
-    posts = parsed.unionByName(filled, allowMissingColumns=True)
-    return named(posts, member_names(t.member_directory))
+def posts_from(parsed: DataFrame, log: DataFrame, channels: DataFrame, names: DataFrame) -> DataFrame:
+    """Named posts of parsed reports, and of logged sessions that none of them covers."""
+    resolved = resolve_report_sites(parsed, channels)
+    filled = backfill_posts(missing_sessions(resolved, log, channels), log)
+    return named(reported_posts(resolved).unionByName(filled, allowMissingColumns=True), names)
+
+
+def with_texts(posts: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add each post's report text, the last step of a build.
+
+    Sessions of the log have keys of their own, so they are spread over the join's tasks.
+    """
+    return posts.join(reports.select(session_of_report().alias("session_id"), "backblast"), "session_id", "left")
 
 
 def override_matches(posts: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -172,14 +171,17 @@ def home_site(posts: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         F.coalesce(-F.col("_top.neg"), F.lit(0)).cast("long").alias("posts"))
 
 
-def master_posts(t, rules=activity.ACTIVITY_RULES) -> DataFrame:
+def master_posts(t, rules=activity.ACTIVITY_RULES, reports: DataFrame | None = None) -> DataFrame:
     """Master posts with corrected leader flags and calendar columns.
 
     This is the master without ``home_ao``; analytics that do not route by
-    home site read it, so the report parse is planned once per job.
+    home site read it, so the report parse is planned once per job.  ``reports``
+    are the current reports, if they are at hand.  Their texts join last.
     """
-    posts = apply_overrides(unmerged_posts(t, rules), t.q_overrides)
-    return calendar.with_calendar(posts)
+    reports = rp.current_reports(t.backblasts) if reports is None else reports
+    posts = posts_from(rp.parsed_reports(reports, rules), t.attendance_log, t.channel_directory,
+                       member_names(t.member_directory))
+    return with_texts(calendar.with_calendar(apply_overrides(posts, t.q_overrides)), reports)
 
 
 def attach_home_site(posts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

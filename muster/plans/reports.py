@@ -78,6 +78,25 @@ def report_rosters(reports: DataFrame, keep: tuple[str, ...] = (), member_patter
             .drop("_leaders"))
 
 
+def parsed_reports(reports: DataFrame, rules=activity.ACTIVITY_RULES) -> DataFrame:
+    """What the text of each report says, in place of the text.
+
+    Adds the labelled fields, the activity flags and ``attendees``, an array of
+    ``(pax_id, q_flag)`` with each mentioned member once.  Later steps then never
+    carry texts.
+    """
+    body = F.col("backblast")
+    lines = with_roster_lines(reports.withColumns({
+        "title": text.report_title(body),
+        "achievement": text.labelled_field(body, "achievement"),
+        "points": text.labelled_field(body, "points")}))
+    lines = lines.withColumns({"_posted": attendees(), "_led": text.mentions(F.col("q_line"))})
+    people = F.transform("_posted", lambda m: F.struct(
+        m.alias("pax_id"), F.array_contains("_led", m).alias("q_flag")))
+    return (with_activity_flags(lines, rules=rules).withColumn("attendees", people)
+            .drop("backblast", "title", "pax_line", "q_line", "_posted", "_led"))
+
+
 def labelled_fields(reports: DataFrame) -> DataFrame:
     """Title, achievement tag and points field of each report."""
     body = F.col("backblast")
