@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from muster.plans import achievements as ach
 from muster.plans import award_history as history
-from muster.plans import alerts, directory, followups, graph, models, quality, regions, schedule, summaries
+from muster.plans import alerts, directory, followups, graph, models, quality, regions, restated, schedule, summaries
 from muster.plans import master as mt
 from muster.plans import reports as rp
 from muster.sources.materialized import materialized
@@ -354,6 +354,11 @@ def legacy_week_totals(spark: SparkSession, base: str) -> DataFrame:
     return summaries.legacy_week_totals(_posts(spark, base))
 
 
+def weekly_summary_restated(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly participation as first published, and as it is now."""
+    return restated.weekly_summary_restated(_posts(spark, base), _t(spark, base))
+
+
 def region_weekly_summary(spark: SparkSession, base: str) -> DataFrame:
     return summaries.region_weekly_summary(_posts(spark, base))
 
