@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from muster.plans import achievements as ach
 from muster.plans import award_history as history
-from muster.plans import alerts, directory, followups, graph, models, quality, regions, restated, schedule, summaries
+from muster.plans import (alert_history, alerts, directory, followups, graph, models, quality, regions, restated,
+                          schedule, summaries)
 from muster.plans import master as mt
 from muster.plans import reports as rp
 from muster.sources.materialized import materialized
@@ -199,6 +200,11 @@ def alert_run_summary(spark: SparkSession, base: str, as_of: dt.date = AS_OF) ->
     return alerts.alert_run_summary(lines, lapsed, overdue)
 
 
+def site_q_digest_history(spark: SparkSession, base: str, end: dt.date = AS_OF) -> DataFrame:
+    """Per site leader and past Sunday: alerted members, and those who posted again within four weeks."""
+    return alert_history.digest_history(_posts(spark, base), _t(spark, base).site_leaders, end)
+
+
 def alerts_by_member_id(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
     return followups.alerts_by_member_id(_posts(spark, base), _t(spark, base).site_leaders, as_of)
 
