@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.master_store import SOURCES as MASTER_SOURCES
+from muster.master_store import stored_posts
 from muster.plans import achievements as ach
 from muster.plans import award_history as history
 from muster.plans import (alert_history, alerts, directory, followups, graph, models, quality, regions, restated,
@@ -27,12 +29,6 @@ from muster.sources.tables import Tables
 AS_OF = mt.DEFAULT_AS_OF
 YEAR = ach.DEFAULT_YEAR
 
-# Source tables the master table is derived from.
-MASTER_SOURCES = ("backblasts", "attendance_log", "member_directory", "channel_directory",
-                  "q_overrides")
-# Raise this when report parsing or activity rules change, so stored tables are rebuilt.
-MASTER_VERSION = "2"
-
 
 def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
@@ -44,15 +40,8 @@ def master_table(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> Data
 
 
 def _posts(spark: SparkSession, base: str) -> DataFrame:
-    """Master posts, written once per state of their sources and read back.
-
-    Partitioned by ``year_num`` and sorted by date within files.  They hold no
-    home site, which depends on the date of a run, so runs for any date read them.
-    """
-    columns = [*[c for c in mt.MASTER_COLUMNS if c != "home_ao"], "q_flag_reported"]
-    return materialized(spark, "master_posts", base, MASTER_SOURCES,
-                        lambda: mt.master_posts(_t(spark, base), reports=_current(spark, base)).select(*columns),
-                        partition_by=("year_num",), sort_by=("year_num", "date"), version=MASTER_VERSION)
+    """Master posts, stored by month and kept up to date with their sources; see ``muster.master_store``."""
+    return stored_posts(spark, base, lambda: _current(spark, base))
 
 
 def _current(spark: SparkSession, base: str) -> DataFrame:

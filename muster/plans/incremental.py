@@ -48,6 +48,12 @@ class Changes:
                 .withColumn("stale", F.col("_changed").isNotNull() | F.col("_refilled").isNotNull()))
 
 
+def report_places(backblasts: DataFrame) -> DataFrame:
+    """``PLACE`` of the current reports, without reading their texts."""
+    latest = rp.latest_versions(backblasts.select(*PLACE, "ingested_at"))
+    return latest.where(rp.valid_date(F.col("date"))).select(*PLACE)
+
+
 def _site_days(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("ao_id").isNotNull()).select("ao_id", "date")
 
@@ -98,10 +104,3 @@ def refresh_master(t, previous_master: DataFrame, previous_reports: DataFrame,
     return (posts.join(home, "pax", "left")
             .withColumn("home_ao", F.coalesce("_new_home", "home_ao", F.lit("unknown")))
             .select(*mt.MASTER_COLUMNS))
-
-
-def refreshed_months(t, previous_posts: DataFrame, change: Changes, months: list[tuple[int, int]]) -> DataFrame:
-    """All posts of ``months``, which hold every date of ``change``, after the change."""
-    there = F.struct("year_num", "month_num").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])
-    kept = change.marked(previous_posts.where(there)).where(~F.col("stale"))
-    return kept.select(*previous_posts.columns).unionByName(change.posts.select(*previous_posts.columns))

@@ -1,88 +1,61 @@
 """Tables written once per state of their inputs and read by every job.
 
-The master table is derived from the feeds by a parse-heavy plan; jobs
-that use it several times (a weekly KPI joins two aggregates of it, the
-yearly metrics merge eight) would otherwise re-run that plan per branch.
-Instead it is written once as Parquet -- partitioned by year and sorted
-by date, so year filters prune partitions and date ranges skip row
-groups -- and read back.  The table lives in the shared work folder under
-a signature of its source files (path, size, modification time), so new
-input gives a new table and an unchanged input is never rebuilt.  It is
-written to a private folder and renamed into place, so concurrent jobs
-never see a half-written table.  The write also cuts the lineage: a lost
-executor re-reads Parquet instead of re-parsing reports.
+Such a table is derived from the feeds by a costly plan.  It is written to a new
+folder, and a state file then names it together with the source files it was made
+from, so new input gives a new table and an unchanged one is never rebuilt.  The
+write also cuts the lineage: a lost executor re-reads Parquet instead of repeating
+the plan.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from muster.session import path_exists, work_dir
+from muster.session import folder_key, work_dir
+from muster.sources.generations import current_state, file_system, publish_state
 from muster.sources.tables import table_path
 
 
-def source_signature(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> str:
-    """A short hash of the files behind ``tables`` in ``base_dir``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+def source_files(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> dict[str, dict[str, str]]:
+    """Per table of ``base_dir``, its files with their length and modification time."""
+    found = {}
     for name in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            parts.append(f"{name}:missing")
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
+        path, fs = file_system(spark, table_path(base_dir, name))
+        found[name] = {}
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
             status = files.next()
-            parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    return bool(s.getFileSystem(conf).rename(s, d))
+            if not status.getPath().getName().startswith(("_", ".")):       # marks of writers, not data
+                found[name][status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+    return found
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process has just written and no one else reads."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+def source_signature(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> str:
+    """A short hash of the files behind ``tables`` in ``base_dir``."""
+    files = source_files(spark, base_dir, tables)
+    return hashlib.sha256(json.dumps(files, sort_keys=True).encode()).hexdigest()[:20]
 
 
 def materialized(spark: SparkSession, name: str, base_dir: str, sources: Sequence[str],
-                 build: Callable[[], DataFrame], partition_by: Sequence[str] = (),
-                 sort_by: Sequence[str] = (), version: str = "1") -> DataFrame:
+                 build: Callable[[], DataFrame], sort_by: Sequence[str] = (), version: str = "1") -> DataFrame:
     """Read table ``name`` for the current state of ``sources``, writing it first if needed.
 
-    ``version`` names the rules that ``build`` applies; a new one gives a new table.
-
-    The table is written to a folder of this run's own and then renamed
-    into place, which is atomic: readers see a complete table or none, and
-    when two jobs build it at once the second rename fails and that job
-    reads the winner's table.
+    ``version`` names the rules that ``build`` applies; a new one gives a new
+    table.  When two jobs build it at once, both read the table published first.
     """
-    plan = build()
-    path = work_dir(spark, "tables", name, f"v{version}-{source_signature(spark, base_dir, sources)}")
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        # A folder without the marker is an interrupted write: rebuild in place.
-        direct = path_exists(spark, path)
-        target = path if direct else f"{path}.building-{uuid.uuid4().hex}"
-        out = plan.sortWithinPartitions(*sort_by) if sort_by else plan
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        # A rename onto an existing folder would nest inside it, so only
-        # rename while the table is still absent; otherwise another job won.
-        if not direct and (path_exists(spark, path) or not _rename(spark, target, path)):
-            _remove_own(spark, target)
-    return spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
+    root = work_dir(spark, "tables", name, folder_key(base_dir))
+    made_from = {"files": source_files(spark, base_dir, sources), "version": version}
+    number, state = current_state(spark, root)
+    while {key: state.get(key) for key in made_from} != made_from:
+        plan, folder = build(), f"written={uuid.uuid4().hex}"
+        (plan.sortWithinPartitions(*sort_by) if sort_by else plan).write.parquet(f"{root}/{folder}")
+        state = {**made_from, "schema": plan.schema.jsonValue(), "folder": folder}
+        if not publish_state(spark, root, number + 1, state):
+            number, state = current_state(spark, root)
+    return spark.read.schema(T.StructType.fromJson(state["schema"])).parquet(f"{root}/{state['folder']}")
