@@ -67,5 +67,4 @@ def labelled_field(text: Column, label: str) -> Column:
 def clean_name(name: Column) -> Column:
     """Text before the first '(' with trailing spaces removed; null if empty."""
     head = F.regexp_extract(name, r"^([^(]*)", 1)
-    trimmed = F.regexp_replace(head, r" +$", "")
-    return F.when(name.isNull(), None).otherwise(F.nullif(trimmed, F.lit("")))
+    return F.when(name.isNull(), None).otherwise(F.nullif(F.rtrim(head), F.lit("")))

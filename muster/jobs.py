@@ -22,9 +22,10 @@ from muster.plans import (alert_history, alerts, directory, followups, graph, mo
                           schedule, summaries)
 from muster.plans import master as mt
 from muster.plans import reports as rp
+from muster.sources import readers
 from muster.sources.materialized import materialized
 from muster.session import folder_key, new_run_dir, work_dir
-from muster.sources.tables import Tables
+from muster.sources.tables import SCHEMAS, Tables
 
 AS_OF = mt.DEFAULT_AS_OF
 YEAR = ach.DEFAULT_YEAR
@@ -523,3 +524,8 @@ def member_weekly_reach(spark: SparkSession, base: str) -> DataFrame:
 def lead_gaps(spark: SparkSession, base: str) -> DataFrame:
     """How evenly each member's leads are spread: mean, longest and latest gap."""
     return summaries.lead_gaps(_posts(spark, base))
+
+
+def combined_region_sessions(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Sessions of all regional datasets below ``root`` whose names begin with ``prefix``."""
+    return regions.combined_sessions(readers.read_regions(spark, root, prefix, SCHEMAS["backblasts"]))

@@ -19,7 +19,7 @@ from muster.plans import incremental
 from muster.plans import master as mt
 from muster.session import folder_key, work_dir
 from muster.sources.generations import current_state, file_system, publish_state
-from muster.sources.materialized import source_files
+from muster.sources.materialized import row_file, source_files
 from muster.sources.tables import Tables
 
 # Source tables the master is derived from; the feeds only ever gain rows.
@@ -64,7 +64,7 @@ def new_files(state: dict, files: dict[str, dict[str, str]]) -> dict[str, list[s
 
 def refreshed(t: Tables, root: str, state: dict, new: dict[str, list[str]]) -> dict[str, str | None]:
     """Write the months that rows of the ``new`` files change; returns the folder of each, None for emptied ones."""
-    path = F.col("_metadata.file_path")
+    path = row_file()
     change = incremental.changes(t, t.backblasts.where(~path.isin(new["backblasts"])).transform(incremental.report_places),
                                  t.backblasts.where(path.isin(new["backblasts"])),
                                  t.attendance_log.where(path.isin(new["attendance_log"])))

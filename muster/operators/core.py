@@ -64,17 +64,19 @@ def validated_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     """Join that fails unless the keys have the declared cardinality.
 
     ``"m:1"`` requires unique keys on the right, ``"1:1"`` on both sides.
-    The check is one aggregate per checked side, stopped at the first
-    repeated key.
+    The check is part of the join's own plan: each checked side is grouped by
+    the keys it is joined on, so it is shuffled once, and the job that runs the
+    join stops at a repeated key.  Where Spark drops the join because nothing of a
+    checked side is used, repeats there could not have changed the result.
     """
-    def assert_unique(df: DataFrame, side: str) -> None:
-        dup = (df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-               .limit(1).collect())
-        if dup:
-            raise ValueError(f"{side} join keys {list(on)} repeat, e.g. {dup[0].asDict()}")
     if validate not in ("m:1", "1:1"):
         raise ValueError(f"unknown validation {validate!r}")
-    assert_unique(right, "right")
-    if validate == "1:1":
-        assert_unique(left, "left")
-    return left.join(right, list(on), how)
+
+    def unique(df: DataFrame, side: str) -> DataFrame:
+        others = [c for c in df.columns if c not in on]
+        repeated = F.concat(F.lit(f"{side} join keys {list(on)} repeat: "), F.to_json(F.struct(*on)))
+        return (df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in others])
+                .where(F.when(F.col("_n") > 1, F.raise_error(repeated).cast("boolean")).otherwise(True))
+                .select(*df.columns))
+
+    return (unique(left, "left") if validate == "1:1" else left).join(unique(right, "right"), list(on), how)

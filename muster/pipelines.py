@@ -11,17 +11,19 @@ the run's outbox is written, so repeating a failed run is safe.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.plans import achievements as ach
-from muster.plans import alerts, followups
+from muster.plans import alerts, directory, followups
 from muster.plans import master as mt
 from muster.plans import reports as rp
-from muster.session import new_run_dir, path_exists
-from muster.sources import sinks
-from muster.sources.tables import SCHEMAS, Tables
+from muster.session import folder_key, new_run_dir, path_exists, work_dir
+from muster.sources import readers, sinks
+from muster.sources.generations import current_state, publish_state
+from muster.sources.tables import SCHEMAS, Tables, read_table, table_path
 
 def current_master(spark: SparkSession, base: str, as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
     """The master table for the current state of the sources, rebuilt if they changed."""
@@ -50,7 +52,7 @@ def run_weekly_alerts(spark: SparkSession, base: str, out_dir: str | None = None
     1. bring the master up to date (an exception stops the job here);
     2. find lapsed members and overdue leaders and route them to site leaders;
     3. write the outbox, one digest per leader with alerts;
-    4. write a confirmation listing the leaders notified.
+    4. write a confirmation for each leader notified.
     Returns the alert lines written.
     """
     out_dir = out_dir or new_run_dir(spark, "weekly_alerts")
@@ -63,7 +65,7 @@ def run_weekly_alerts(spark: SparkSession, base: str, out_dir: str | None = None
     sinks.write_outbox(alerts.digest_messages(lines), f"{out_dir}/outbox")
     notified = lines.select("recipient", "site_q").distinct()
     sinks.write_outbox(sinks.confirmation(notified, "site_q", operator,
-                                          "Weekly digests sent to: "), f"{out_dir}/confirmation")
+                                          "Weekly digest sent to: "), f"{out_dir}/confirmation")
     return lines
 
 
@@ -86,6 +88,22 @@ def report_quarantine_table(spark: SparkSession, base: str) -> DataFrame:
     return written(jobs.report_quarantine(spark, base), "report_quarantine")
 
 
+def load_chat_directory(spark: SparkSession, members: str, channels: str, out_dir: str) -> DataFrame:
+    """Write the member and channel lists from the chat service's saved responses.
+
+    ``members`` and ``channels`` are folders of JSON documents, each with a list
+    under the key of the same name; how the lists are spread over documents does
+    not matter.  They are written to ``out_dir`` as the tables
+    ``member_directory`` and ``channel_directory``, which all jobs read.  Returns the newest entry
+    of each id: ``(kind, id, name, region, active)``.
+    """
+    lists = {}
+    for table, path, key in (("member_directory", members, "members"), ("channel_directory", channels, "channels")):
+        readers.read_directory(spark, path, key, SCHEMAS[table]).write.parquet(table_path(out_dir, table))
+        lists[table] = read_table(spark, out_dir, table)
+    return directory.current_entries(lists["member_directory"], lists["channel_directory"])
+
+
 def award_message_outbox(spark: SparkSession, base: str) -> DataFrame:
     """Write one outbox row per pending award."""
     from muster import jobs
@@ -114,66 +132,83 @@ def seed_ledger(spark: SparkSession, source: DataFrame, ledger_path: str) -> Non
         source.write.mode("overwrite").parquet(ledger_path)
 
 
-def _unrecorded(awards: DataFrame, ledger: DataFrame, year: int) -> DataFrame:
-    held = ledger.where(F.col("year") == year).select("pax_id", "code").distinct()
-    return awards.join(held, ["pax_id", "code"], "left_anti")
-
-
 def run_daily_awards(spark: SparkSession, base: str, ledger_path: str, out_dir: str,
                      year: int = ach.DEFAULT_YEAR, run_key: str | None = None,
                      channel: str = "achievements", operator: str = "awards-operator",
                      run_time: dt.datetime | None = None) -> DataFrame:
-    """Daily award job.
-
-    1. bring the master up to date (an exception stops the job here);
-    2. compute this year's earned awards and diff them against the ledger;
-    3. write the new awards of this run;
-    4. write the run's outbox, replacing an unfinished one;
-    5. append the new grants to the ledger, after the outbox;
-    6. write a confirmation with the award count.
-
-    The awards written in step 3 are the record of a run.  If a run stops after
-    them, the next one with the same ``run_key`` (by default the day) takes them
-    up again: it writes their outbox anew and appends the grants that the ledger
-    lacks.  A finished run is never written again; later runs of that day get
-    numbers of their own.  ``run_time`` is in UTC unless it names a zone.
+    """Daily award job; returns the awards it granted.
+
+    1. finish the ledger's open run, if an earlier one stopped halfway;
+    2. bring the master up to date (an exception stops the job here);
+    3. compute this year's earned awards and diff them against the ledger;
+    4. write the new awards and name this run as the ledger's open one;
+    5. write its outbox, append the new grants to the ledger, and write a
+       confirmation with the award count; then close the run.
+
+    An open run is taken up from the awards it wrote, whatever the day: its outbox
+    is written anew in the same place, and the ledger gets the grants it lacks.  So
+    no award is announced by two runs.  A finished run is never written again.
+    ``run_key`` (by default the day) names the run's folder.  ``run_time`` is in
+    UTC unless it names a zone.
     """
     t = Tables(spark, base)
-    run_key = run_key or dt.date.today().isoformat()
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     if run_time.tzinfo is None:
         run_time = run_time.replace(tzinfo=dt.timezone.utc)
     seed_ledger(spark, t.award_ledger, ledger_path)
+    runs = f"{ledger_path.rstrip('/')}_runs"
+
+    def finish(number: int, run: dict) -> DataFrame:
+        """Announce and record the awards of the open ``run``, then close it."""
+        awards = spark.read.parquet(run["awards"])
+        sinks.write_outbox(ach.award_messages(awards, t.achievement_catalog, channel), run["outbox"])
+        ledger = spark.read.schema(SCHEMAS["award_ledger"]).parquet(ledger_path)
+        held = ledger.where(F.col("year") == run["year"]).select("pax_id", "code").distinct()
+        granted_at = F.lit(dt.datetime.fromisoformat(run["time"])).cast("timestamp")
+        grants = awards.join(held, ["pax_id", "code"], "left_anti").select(
+            "pax_id", F.lit(run["year"]).cast("int").alias("year"), "code", granted_at.alias("granted_at"))
+        grants.write.mode("append").parquet(ledger_path)
+        sinks.write_outbox(sinks.text_row(spark, operator, f"Award run {run['key']}: {awards.count()} awards granted."),
+                           run["confirmation"])
+        publish_state(spark, runs, number + 1, {"closed": run["key"]})
+        return awards
+
+    number, state = current_state(spark, runs)
+    resumed = finish(number, state["open"]) if "open" in state else None
+    number += 1 if resumed is not None else 0
+
+    key, posts = run_key or dt.date.today().isoformat(), current_master(spark, base)
+    places = {part: f"{out_dir}/run={key}/{part}/number={number}" for part in ("awards", "outbox", "confirmation")}
     ledger = spark.read.schema(SCHEMAS["award_ledger"]).parquet(ledger_path)
-    run_dir, number = f"{out_dir}/run={run_key}", 0
-    while path_exists(spark, f"{run_dir}/confirmation/number={number}/_SUCCESS"):
-        number += 1
-    record = f"{run_dir}/awards/number={number}"
-    if not path_exists(spark, f"{record}/_SUCCESS"):
-        posts = current_master(spark, base)
-        features = ach.member_features(posts, year)
-        earned = ach.earned_awards(ach.threshold_achievements(features, t.achievement_catalog),
-                                   ach.manual_achievements(posts, year))
-        pending = ach.pending_awards(earned, t.achievement_catalog, ledger, year)
-        ach.award_ordinals(pending, ledger, year).write.mode("overwrite").parquet(record)
-    awards = spark.read.parquet(record)
-    sinks.write_outbox(ach.award_messages(awards, t.achievement_catalog, channel),
-                       f"{run_dir}/outbox/number={number}")
-    grants = _unrecorded(awards, ledger, year).select(
-        "pax_id", F.lit(year).cast("int").alias("year"), "code", F.lit(run_time).cast("timestamp").alias("granted_at"))
-    grants.write.mode("append").parquet(ledger_path)
-    count = awards.count()
-    sinks.write_outbox(sinks.text_row(spark, operator, f"Award run {run_key}: {count} awards granted."),
-                       f"{run_dir}/confirmation/number={number}")
-    return awards
+    earned = ach.earned_awards(ach.threshold_achievements(ach.member_features(posts, year), t.achievement_catalog),
+                               ach.manual_achievements(posts, year))
+    pending = ach.pending_awards(earned, t.achievement_catalog, ledger, year)
+    ach.award_ordinals(pending, ledger, year).write.mode("overwrite").parquet(places["awards"])
+    run = {**places, "key": key, "year": year, "time": run_time.isoformat()}
+    if not publish_state(spark, runs, number + 1, {"open": run}):
+        raise RuntimeError("another award run works on this ledger")
+    awards = finish(number + 1, run)
+    return awards if resumed is None else resumed.unionByName(awards)
 
 
 def export_master_csv(spark: SparkSession, base: str, out_dir: str | None = None,
                       as_of: dt.date = mt.DEFAULT_AS_OF) -> DataFrame:
-    """Write the master as CSV, check the read-back, and report per-column counts."""
-    out_dir = out_dir or new_run_dir(spark, "master_csv")
+    """Write the master as CSV, check the read-back, and report per-column counts.
+
+    ``out_dir`` holds one export: the new one takes the place of the earlier one
+    when it is complete and checked.  ``exported_csv`` finds it.
+    """
+    out_dir = out_dir or work_dir(spark, "master_csv", folder_key(base))
     master = current_master(spark, base, as_of).select(*mt.MASTER_COLUMNS)
-    sinks.write_csv(master, f"{out_dir}/master.csv")
-    back = sinks.read_csv(spark, f"{out_dir}/master.csv", master.schema)
-    sinks.assert_same_rows(master, back)
+    number, _ = current_state(spark, out_dir)
+    folder = f"written={uuid.uuid4().hex}/master.csv"
+    sinks.write_csv(master, f"{out_dir}/{folder}")
+    sinks.assert_same_rows(master, sinks.read_csv(spark, f"{out_dir}/{folder}", master.schema))
+    while not publish_state(spark, out_dir, number + 1, {"folder": folder}):
+        number, _ = current_state(spark, out_dir)       # the export that ends last counts
     return sinks.column_null_counts(master)
+
+
+def exported_csv(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the complete export in ``out_dir``."""
+    return f"{out_dir}/{current_state(spark, out_dir)[1]['folder']}"

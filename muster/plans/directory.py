@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions import activity
@@ -38,3 +38,17 @@ def namesake_members(names: DataFrame) -> DataFrame:
             .agg(F.count_distinct("id").alias("members"),
                  F.array_sort(F.collect_set("id")).alias("ids"))
             .where(F.col("members") > 1))
+
+
+def current_entries(members: DataFrame, channels: DataFrame) -> DataFrame:
+    """Members and channels as ``(kind, id, name, region, active)``, one row per id."""
+    newest = latest_per_key(members.select("id", "fetched_at", "region"), ["id"], "fetched_at")
+    people = member_names(members).join(newest, "id").select(
+        F.lit("member").alias("kind"), "id", F.col("pax").alias("name"), "region", (~_true("deleted")).alias("active"))
+    places = channels.distinct().select(
+        F.lit("channel").alias("kind"), "id", "name", "region", (~_true("is_archived")).alias("active"))
+    return people.unionByName(places)
+
+
+def _true(flag: str) -> Column:
+    return F.coalesce(flag, F.lit(False))

@@ -14,7 +14,8 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from muster.session import folder_key, work_dir
@@ -23,7 +24,10 @@ from muster.sources.tables import table_path
 
 
 def source_files(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> dict[str, dict[str, str]]:
-    """Per table of ``base_dir``, its files with their length and modification time."""
+    """Per table of ``base_dir``, its files with their length and modification time.
+
+    Files are named as ``row_file`` names the file of a row.
+    """
     found = {}
     for name in tables:
         path, fs = file_system(spark, table_path(base_dir, name))
@@ -32,10 +36,15 @@ def source_files(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> d
         while files is not None and files.hasNext():
             status = files.next()
             if not status.getPath().getName().startswith(("_", ".")):       # marks of writers, not data
-                found[name][status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+                found[name][status.getPath().toUri().getRawPath()] = f"{status.getLen()}|{status.getModificationTime()}"
     return found
 
 
+def row_file() -> Column:
+    """The path of the file that a row was read from, without file system and host."""
+    return F.regexp_replace("_metadata.file_path", r"^[^:/]+:(?://[^/]*)?", "")
+
+
 def source_signature(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> str:
     """A short hash of the files behind ``tables`` in ``base_dir``."""
     files = source_files(spark, base_dir, tables)

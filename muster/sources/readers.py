@@ -1,7 +1,7 @@
 """Readers for the other places attendance data comes from.
 
-* ``read_regions``: the same table from several regional datasets, unioned
-  with a ``region`` column.
+* ``read_regions``: the same table from all regional datasets of a folder, with
+  a ``region`` column.
 * ``read_directory``: member or channel lists saved as the chat API's JSON
   payloads (``{"members": [...]}``), flattened to one row per entry.
 * ``read_jdbc``: a table or query from a relational database, read in
@@ -12,29 +12,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from muster.sources.tables import read_table
 
+def read_regions(spark: SparkSession, root: str, prefix: str, schema: T.StructType) -> DataFrame:
+    """All datasets below ``root`` whose name is ``prefix`` and a region, as one table.
 
-def read_regions(spark: SparkSession, regions: Iterable[tuple[str, str]], table: str,
-                 prefix: str = "") -> DataFrame:
-    """Union of ``table`` over ``(region, base_dir)`` pairs whose region starts with ``prefix``.
-
-    Columns missing in one region's copy come back as nulls.
+    The region is taken from the name, where special characters may be
+    percent-encoded, and replaces a ``region`` column in the data.  One scan reads
+    them all, however many there are; a column that a dataset lacks is null there.
     """
-    frames = [read_table(spark, base, table).withColumn("region", F.lit(region))
-              for region, base in regions if region.startswith(prefix)]
-    if not frames:
-        raise ValueError(f"no region starts with {prefix!r}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    columns = T.StructType([field for field in schema.fields if field.name != "region"])
+    dataset = F.regexp_extract(F.col("_metadata.file_path"), f"^.*/{re.escape(prefix)}([^/]*)/", 1)
+
+    def decoded(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    # Spark encodes the path, and the name in it may be encoded as well.
+    return (spark.read.schema(columns).parquet(f"{root.rstrip('/')}/{prefix}*")
+            .withColumn("region", decoded(decoded(dataset))))
 
 
 def read_directory(spark: SparkSession, path: str, key: str, entry_schema: T.StructType) -> DataFrame:

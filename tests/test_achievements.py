@@ -99,3 +99,26 @@ def test_award_run_recovers_and_keeps_finished_outboxes(spark, scratch_dir, monk
         assert awards and pipelines.run_daily_awards(spark, base, *places, run_key="d1").count() == 0
         assert spark.read.parquet(f"{root}/runs/run=d1/outbox").count() == awards
         assert spark.read.parquet(f"{root}/ledger").count() == read_table(spark, base, "award_ledger").count() + awards
+
+
+def test_a_stopped_run_is_finished_the_next_day(spark, scratch_dir, monkeypatch):
+    from muster import pipelines
+    from muster.sources import sinks
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    places = f"{scratch_dir}/next_day/ledger", f"{scratch_dir}/next_day/runs"
+    write = sinks.write_outbox
+
+    def stopping(messages, path):
+        write(messages, path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "write_outbox", stopping)
+    for _ in range(2):                      # stopped after its outbox, before the ledger, twice
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipelines.run_daily_awards(spark, base, *places, run_key="monday")
+    monkeypatch.setattr(sinks, "write_outbox", write)
+    awards = pipelines.run_daily_awards(spark, base, *places, run_key="tuesday")
+    assert awards.count() and pipelines.run_daily_awards(spark, base, *places, run_key="wednesday").count() == 0
+    told = [spark.read.parquet(f"{places[1]}/run={day}/outbox") for day in ("monday", "tuesday", "wednesday")]
+    assert [box.count() for box in told] == [awards.count(), 0, 0]
+    assert spark.read.parquet(places[0]).count() == read_table(spark, base, "award_ledger").count() + awards.count()

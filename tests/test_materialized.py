@@ -53,7 +53,7 @@ def same_rows(a, b):
 
 def test_a_delivery_rewrites_only_its_months(spark, scratch_dir):
     whole = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
-    base = os.path.join(scratch_dir, "growing_feed")
+    base = os.path.join(scratch_dir, "growing feed+1")
     # The last sessions, and late rows and edits of one month, arrive as files of their own.
     recent = F.col("date").between(F.lit(dt.date(2023, 6, 20)), F.lit(dt.date(2023, 7, 31)))
     march = F.trunc("date", "month") == F.lit(dt.date(2021, 3, 1))

@@ -85,7 +85,8 @@ def test_iso_calendar(spark, day, iso_year, monday):
 
 
 @pytest.mark.parametrize("raw,clean", [("Ace (North)", "Ace"), ("Ace ", "Ace"), ("(guest)", None),
-                                       ("Ace  Bo (x) (y)", "Ace  Bo"), (None, None)])
+                                       ("Ace  Bo (x) (y)", "Ace  Bo"), (None, None), ("Ace \n(x)", "Ace \n"),
+                                       ("Ace\t  ", "Ace\t"), ("  ", None)])
 def test_clean_name(spark, raw, clean):
     row = spark.createDataFrame([(raw,)], "n string").select(text.clean_name(F.col("n")).alias("c")).first()
     assert row["c"] == clean

@@ -2,6 +2,7 @@
 year filters pruned into the master's partitions, narrow report scans."""
 
 import os
+import re
 
 import pytest
 
@@ -69,3 +70,22 @@ def test_latest_version_aggregates_partially(spark):
     # A map-side partial aggregate before the exchange and a final one after it.
     aggregates = plan.count("SortAggregate") + plan.count("HashAggregate") + plan.count("ObjectHashAggregate")
     assert aggregates >= 2 and "Exchange" in plan
+
+
+def test_texts_join_last(spark):
+    from muster.plans import master as mt
+    from muster.sources.tables import Tables
+    plan = mt.master_posts(Tables(spark, _base()))._jdf.queryExecution().executedPlan()
+    lines = plan.toString().splitlines()
+    texts = [n for n, line in enumerate(lines) if "backblast#" in line]
+    members = [n for n, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\((pax_id|pax)#", line)]
+    assert texts and members
+    for n in members:       # what an exchange moves is the output of the step below it
+        assert "backblast#" not in lines[n + 1].split("], [")[0], lines[n + 1]
+
+
+def test_rolling_posts_are_not_shuffled_once_expanded(spark):
+    df = jobs.member_week_rolling_posts(spark, _base())
+    steps = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    expanded = [n for n, line in enumerate(steps) if "Generate inline(transform(counts" in line]
+    assert expanded and not any("Exchange" in line or "Join" in line for line in steps[:expanded[0]])

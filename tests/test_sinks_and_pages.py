@@ -4,9 +4,11 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from builders import D, TS, reports
+from muster import jobs, pipelines
 from muster.plans import graph, schedule
 from muster.plans import reports as rp
 from muster.sources import sinks
@@ -29,6 +31,22 @@ def test_csv_round_trip(spark, scratch_dir):
     assert stats["text"] == (3, 1) and stats["f"] == (3, 1)
 
 
+def test_an_export_replaces_the_one_before(spark, scratch_dir, monkeypatch):
+    base, out = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), os.path.join(scratch_dir, "exports")
+    pipelines.export_master_csv(spark, base, out, D(2022, 1, 2))
+    first = pipelines.exported_csv(spark, out)
+    monkeypatch.setattr(sinks, "assert_same_rows", lambda *_: 1 / 0)        # stops before the swap
+    with pytest.raises(ZeroDivisionError):
+        pipelines.export_master_csv(spark, base, out)
+    monkeypatch.undo()
+    assert pipelines.exported_csv(spark, out) == first
+    pipelines.export_master_csv(spark, base, out)
+    second = pipelines.exported_csv(spark, out)
+    master = jobs.master_table(spark, base)
+    assert second != first
+    sinks.assert_same_rows(master, sinks.read_csv(spark, second, master.schema))
+
+
 # Made-up calendar pages.
 PAGES = [
     (1, '<table class="other"><tr><td>x</td></tr></table>'
