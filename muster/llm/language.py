@@ -13,18 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.steps import saved
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
-# Bounds of the model: labelled documents per language that it learns from
-# (expected number), and its most frequent words and n-grams per language.
-SAMPLE_DOCS = 3000
-MAX_WORDS = 30_000
-MAX_GRAMS = 20_000
+# Labelled documents per language that the model learns from (expected number).
+# It keeps every word and n-gram of theirs, so this bounds its size.
+SAMPLE_DOCS = 1000
 ORDERS = (4, 3, 2, 1)
 WORDS_REMEMBERED = 200_000
 
@@ -71,11 +69,9 @@ class WordScores(dict):
         return self.table[[self[w] for w in words]].sum(0, dtype=np.float64)
 
 
-def _frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies by language of the ``most`` frequent ``item`` per language."""
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
-    rows = (counts.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= most)
-            .select("item", "lang", "n").toPandas())
+def _frequencies(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
+    """Smoothed log frequencies by language of each ``item``."""
+    rows = counts.select("item", "lang", "n").toPandas()
     if rows.empty:
         return {}
     table = rows.pivot(index="item", columns="lang", values="n").reindex(columns=languages).fillna(0) + 0.5
@@ -106,8 +102,7 @@ def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
         return (words.where(F.length(marked) >= order).select("lang", "n", F.explode(each).alias("item"))
                 .groupBy("lang", "item").agg(F.sum("n").alias("n")))
 
-    return LanguageModel(languages, _frequencies(words.where("n > 1"), languages, MAX_WORDS),
-                         {o: _frequencies(grams(o), languages, MAX_GRAMS) for o in ORDERS})
+    return LanguageModel(languages, _frequencies(words, languages), {o: _frequencies(grams(o), languages) for o in ORDERS})
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from muster.llm.steps import running_total, saved
 
@@ -55,6 +56,25 @@ def load_encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids.
+
+    The fast encoder gives up on very long runs of white space; such a text goes to
+    the ``tokenizers`` library, whose ids are the same.
+    """
+    fast, patient = load_encoder(vocabulary), []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            if not patient:
+                patient.append(Tokenizer.from_str(vocabulary))
+            return patient[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def fill_gaps(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Best-fit sweeps over runs: ``(length, first, last, sequence, offset)`` for runs of pieces.
 
@@ -88,11 +108,11 @@ def fill_gaps(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
 def tokenised_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
     """Pieces of at most ``capacity`` tokens; a longer document's first piece may be shorter."""
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(vocabulary)
+        encode = token_encoder(vocabulary)
         for frame in frames:
             out = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.array(encoder.encode(text or "", allowed_special="all") + [end_id], "<u4")
+                ids = np.array(encode(text or "") + [end_id], "<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 out += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -16,14 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.llm.steps import cut_spans, saved
 
 SENTENCE = re.compile(r"[^\n\r.!?]+[.!?]*")
-# Shorter runs recur by chance.
-LEAST_WORDS = 8
+# Shorter runs are common phrases and single lines that many documents share.
+LEAST_WORDS = 20
 
 
 def text_runs(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
@@ -78,20 +78,30 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     Columns: ``doc_id, text_hash, start, end, kept_doc_id, kept_start``;
     positions count code points.  The occurrence with the smallest ``doc_id``
-    and offset stays, and so do those that overlap it.  Runs of short units may
-    overlap each other.  Case, spacing and line breaks between units do not matter.
+    and offset stays.  Runs may overlap, and one that overlaps an occurrence that
+    stays is not removed, so no passage is lost everywhere.  Case, spacing and line
+    breaks between units do not matter.
     Passages of fewer than ``least_words`` words, null texts and null ids are
     left alone.  Repeated rows with one id are the same occurrence.  Other
     columns are ignored.
     """
     runs = saved(hashed_runs(docs, least_words), "text_runs")
     place = F.struct("doc_id", "start", "end")
-    first = (runs.groupBy("high", "low").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-             .where("kept < last").select("high", "low", "kept"))
-    apart = (F.col("doc_id") > F.col("kept.doc_id")) | (F.col("start") >= F.col("kept.end"))
-    return (runs.join(first, ["high", "low"]).where(apart)
-            .select("doc_id", "text_hash", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
-                    F.col("kept.start").alias("kept_start")))
+    # Written first, so that Spark can split the rows of a very common passage in the join.
+    first = saved(runs.groupBy("high", "low").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+                  .where("kept < last").select("high", "low", "kept"), "kept_runs")
+    again = (runs.join(first, ["high", "low"]).where(place != F.col("kept"))
+             .select("doc_id", "text_hash", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
+                     F.col("kept.start").alias("kept_start")))
+    stays = first.select("kept.*").distinct()
+    order = Window.partitionBy("doc_id").orderBy("start")
+    stay = F.col("kept_doc_id").isNull()
+    reached = F.max(F.when(stay, F.col("end"))).over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    following = F.min(F.when(stay, F.col("start"))).over(order.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    return (again.unionByName(stays, allowMissingColumns=True).withColumns({"reached": reached, "following": following})
+            .where(~stay & (F.coalesce("reached", F.lit(0)) <= F.col("start"))
+                   & (F.coalesce("following", F.col("end")) >= F.col("end")))
+            .drop("reached", "following"))
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
