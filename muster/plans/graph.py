@@ -5,10 +5,12 @@ each leader of that session, weighted by the number of such sessions.
 Edges are emitted per session as attendees x leaders (leaders per session
 are few), then aggregated, so the edge table is bounded by the posts.
 
-The iteration is plain DataFrame work: join ranks to normalised edges,
-aggregate contributions per target, and add the teleport and dangling
-mass.  Lineage is cut every round with ``checkpoint()`` in the session's
-checkpoint folder, so a lost executor recomputes at most one round.
+The iteration is plain DataFrame work: join scores to normalised edges and
+aggregate contributions per target.  Members who follow nobody would hand their
+score to all members alike; that only scales all scores by one factor, so it is
+left out and the scores are scaled to sum 1 at the end.  Several rounds run as one
+job, whose result ``checkpoint()`` writes to the session's checkpoint folder, so a lost
+executor costs those rounds at most.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from muster.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
+# Rounds in one job: more save jobs, fewer keep plans small.
+ROUNDS = 8
 
 
 def influence_edges(posts: DataFrame) -> DataFrame:
@@ -31,48 +35,32 @@ def influence_edges(posts: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 300, rounds: int = ROUNDS) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling redistribution."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(nodes.sparkSession)
     nodes = nodes.select(F.col("pax_id").alias("node")).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("pax_id"), F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    norm = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-            .checkpoint())
-    # Nodes flagged with whether they pass rank along; the rest are dangling.
-    flagged = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                          "node", "left")
-               .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint())
-    ranks = flagged.withColumn("r", F.lit(1.0 / n))
-    dangling = flagged.agg(F.count(F.when(~F.col("has_out"), 1))).first()[0] / n
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
     teleport = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "r"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("c")))
-        new = (ranks.select("node", "has_out", F.col("r").alias("old"))
-               .join(contrib, "node", "left")
-               .select("node", "has_out", "old",
-                       (F.lit(teleport) + damping * (F.coalesce("c", F.lit(0.0))
-                                                     + F.lit(dangling / n))).alias("r")))
-        # Each round is written to the checkpoint folder: the lineage stays
-        # one round deep and a lost executor costs one round.  The change
-        # since the last round and the next round's dangling mass are
-        # observed while that write runs, so a round is a single job.
-        observed = Observation(f"pagerank_round_{i}")
-        new = new.observe(observed, F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
-                          F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling"))
-        new = new.checkpoint()
-        stats = observed.get
+    ranks = nodes.withColumn("r", F.lit(teleport))
+    for i in range(0, max_iter, rounds):
+        new = ranks
+        for _ in range(rounds):
+            # What each member passes on, and the teleport share, add up in one aggregate.
+            passed = norm.join(new, F.col("src") == F.col("node")).select(
+                F.col("dst").alias("node"), (damping * F.col("r") * F.col("p")).alias("r"))
+            new = passed.unionByName(nodes.withColumn("r", F.lit(teleport))).groupBy("node").agg(F.sum("r").alias("r"))
+        # The change since the last job is observed while this one writes.
+        observed = Observation(f"pagerank_rounds_{i}")
+        new = new.join(ranks.withColumnRenamed("r", "old"), "node").observe(
+            observed, F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"), F.sum("r").alias("total")).checkpoint()
         ranks = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    else:
-        raise RuntimeError(f"scores still change by {stats['delta']:.1e} after {max_iter} rounds")
-    return ranks.select(F.col("node").alias("pax_id"), F.col("r").alias("score"))
+        if observed.get["delta"] < tol * observed.get["total"]:
+            return ranks.select(F.col("node").alias("pax_id"), (F.col("r") / observed.get["total"]).alias("score"))
+    raise RuntimeError(f"scores still change by {observed.get['delta']:.1e} after {max_iter} rounds")
 
 
 def leader_influence_rank(posts: DataFrame, damping: float = DAMPING) -> DataFrame:
