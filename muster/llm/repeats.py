@@ -94,10 +94,10 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
              .select("doc_id", "text_hash", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
                      F.col("kept.start").alias("kept_start")))
     stays = first.select("kept.*").distinct()
-    order = Window.partitionBy("doc_id").orderBy("start")
     stay = F.col("kept_doc_id").isNull()
-    reached = F.max(F.when(stay, F.col("end"))).over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    following = F.min(F.when(stay, F.col("start"))).over(order.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    # Both frames grow row by row, so their work does too.
+    reached = F.max(F.when(stay, F.col("end"))).over(Window.partitionBy("doc_id").orderBy("start"))
+    following = F.min(F.when(stay, F.col("start"))).over(Window.partitionBy("doc_id").orderBy(F.desc("start")))
     return (again.unionByName(stays, allowMissingColumns=True).withColumns({"reached": reached, "following": following})
             .where(~stay & (F.coalesce("reached", F.lit(0)) <= F.col("start"))
                    & (F.coalesce("following", F.col("end")) >= F.col("end")))
