@@ -9,6 +9,7 @@ so that their row counts differ by at most one.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,31 +19,50 @@ from muster.llm.steps import running_total, saved
 SLACK = 0.1
 
 
+def _admitted(flows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Rows that each shard can take in one round, of ``flows[a, b]`` rows that want to go from a to b.
+
+    A shard takes what it has room for, and as much again as leaves it in the same round.
+    """
+    wanted = flows.sum(0)
+    admitted = wanted.astype(float)
+    while True:
+        leaving = flows @ (admitted / np.maximum(wanted, 1))
+        before, admitted = admitted, np.clip(room + leaving, 0, wanted)
+        if np.abs(before - admitted).max() < 0.5:
+            return admitted
+
+
 def _propagate(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Move pieces ``(team, start, rows, shard)`` until none gains or may move.
 
     A piece is what one group had on one shard at the start.  Each round, a
     group's pieces want to join its largest part on a shard that has room, if
-    that is no smaller than their own; the largest pieces go first, up to the
-    room left on each shard.  Every move raises the sum of the parts' squares,
-    so the rounds come to an end.
+    that is no smaller than their own.  Groups with equal parts choose by hash, so
+    that as many rows leave a shard as come, and these trade places.  The largest
+    pieces go first, up to what each shard admits.  Every move raises the sum of
+    the parts' squares, so the rounds come to an end.
     """
     while True:
         parts = pieces.groupBy("team", "shard").agg(F.sum("rows").alias("part"))
-        held = {r["shard"]: r["held"] for r in parts.groupBy("shard").agg(F.sum("part").alias("held")).collect()}
-        room = F.array(*[F.lit(max(0, capacity - held.get(s, 0))).cast("long") for s in range(shards)])
-        parts = parts.withColumn("room", F.get(room, F.col("shard")))
-        best = (parts.where("room > 0").groupBy("team")
-                .agg(F.max(F.struct("part", (-F.col("shard")).alias("minus"))).alias("best"))
-                .select("team", F.col("best.part").alias("best_part"), (-F.col("best.minus")).alias("to")))
-        gain = (pieces.join(parts.select("team", "shard", "part"), ["team", "shard"]).join(best, "team")
-                .where((F.col("to") != F.col("shard")) & (F.col("best_part") >= F.col("part")))
-                .select("team", "start", "rows", "to"))
-        ranked = running_total(gain, ["to"], [F.desc("rows"), "team", "start"], "ahead", weight="rows")
-        moves = saved(ranked.where(F.col("ahead") <= F.get(room, F.col("to"))).select("team", "start", "to"),
-                      "shard_moves")
-        if moves.isEmpty():
+        room = np.full(shards, capacity)
+        for r in parts.groupBy("shard").agg(F.sum("part").alias("held")).collect():
+            room[r["shard"]] -= r["held"]
+        is_open = F.col("shard").isin(np.flatnonzero(room > 0).tolist())
+        best = (parts.where(is_open).groupBy("team")
+                .agg(F.max(F.struct("part", F.xxhash64("team", "shard"), "shard")).alias("best"))
+                .select("team", F.col("best.part").alias("best_part"), F.col("best.shard").alias("to")))
+        gain = saved(pieces.join(parts.select("team", "shard", "part"), ["team", "shard"]).join(best, "team")
+                     .where((F.col("to") != F.col("shard")) & (F.col("best_part") >= F.col("part")))
+                     .select("team", "start", "rows", "shard", "to"), "shard_wishes")
+        flows = np.zeros((shards, shards))
+        for r in gain.groupBy("shard", "to").agg(F.sum("rows").alias("rows")).collect():
+            flows[r["shard"], r["to"]] = r["rows"]
+        if not flows.any():
             return pieces
+        admitted = F.array(*[F.lit(float(n)) for n in _admitted(flows, room)])
+        ranked = running_total(gain.drop("shard"), ["to"], [F.desc("rows"), "team", "start"], "ahead", weight="rows")
+        moves = ranked.where(F.col("ahead") < F.get(admitted, F.col("to"))).select("team", "start", "to")
         pieces = saved(pieces.join(moves, ["team", "start"], "left")
                        .select("team", "start", "rows", F.coalesce("to", "shard").alias("shard")), "shard_pieces")
 
