@@ -28,28 +28,38 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``; other
     columns are ignored.  Case, punctuation and spacing do not matter.  An item
-    with fewer words than a shingle is only found in documents that consist of
-    the same words.  Texts without words are never found.  Rows with one id
-    count as one document or item.
+    with fewer words than a shingle is one shingle of its own length, so it is found
+    wherever its words stand together.  Texts without words and rows with a null id
+    are never found.  Rows with one id count as one document or item.
     """
     def plain(table: DataFrame, key: str) -> DataFrame:
         return table.select(key, text_words(F.col("text")).alias("words"))
 
+    # Documents are cut into shingles of each length that items have: one, unless some items are short.
+    length = F.least(F.size("words"), F.lit(shingle_words)).alias("length")
+    lengths = [r["length"] for r in plain(items, "item_id").select(length).distinct().collect() if r["length"]]
+
+    def every(each) -> Column:
+        return F.concat(*[shingles(F.col("words"), n, each) for n in lengths or [shingle_words]])
+
     hashes = F.array_sort(F.array_distinct(shingles(F.col("words"), shingle_words, F.xxhash64)))
     largest = F.pow(F.lit(2.0), F.floor(F.log2(F.size("hashes"))) + 1) - 1     # of the item's size class
     kept = (largest - F.ceil(largest * containment) + 1).cast("int")
     sketch = (plain(items, "item_id").withColumn("hashes", hashes).where(F.size("hashes") > 0)
               .select(F.explode(F.slice("hashes", F.lit(1), kept)).alias("hash")).distinct())
     suspects = saved(plain(docs, "doc_id")
-                     .select("doc_id", F.explode(shingles(F.col("words"), shingle_words, F.xxhash64)).alias("hash"))
+                     .select("doc_id", F.explode(every(F.xxhash64)).alias("hash"))
                      .join(lookup(sketch, "item_sketches"), "hash", "left_semi").select("doc_id").distinct(),
                      "suspects")
 
-    exact = F.array_distinct(shingles(F.col("words"), shingle_words, lambda s: F.array_join(s, " ")))
-    parts = (plain(items, "item_id").select("item_id", F.explode(exact).alias("shingle")).distinct())
+    def joined(words: Column) -> Column:
+        return F.array_join(words, " ")
+
+    parts = (plain(items, "item_id")
+             .select("item_id", F.explode(shingles(F.col("words"), shingle_words, joined)).alias("shingle")).distinct())
     sizes = parts.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_shingles"))
     found = (plain(docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi"), "doc_id")
-             .select("doc_id", F.explode(exact).alias("shingle"))
+             .select("doc_id", F.explode(F.array_distinct(every(joined))).alias("shingle"))
              .join(lookup(parts.join(sizes, "item_id"), "item_shingles"), "shingle"))
     share = F.col("shared_shingles") / F.col("item_shingles")
     return (found.groupBy("doc_id", "item_id", "item_shingles")
