@@ -1,13 +1,12 @@
 """Best-fit packing of token sequences into fixed-length training sequences.
 
 Documents are tokenised, cut only where they exceed the sequence length, and
-packed best-fit: longest pieces first, each into the smallest gap that holds
-it.  The work is bulk-synchronous.  Pieces are range-sorted by length, so
-pieces of one length form a run, and open sequences with one gap size form a
-run too.  A sweep matches a run of pieces to the successor run of gaps, ranks
-decide which piece gets which gap, the gaps shrink, and the next sweep
-follows.  There are never more runs than a sequence has tokens, so sweeps
-work on run lengths and Spark applies their matches to all pieces in one join.
+packed best-fit in bulk-synchronous rounds.  A round sorts the pieces left and
+the gaps of the open sequences together by size, in ranges over all tasks.  One
+sweep from large to small then gives every piece its successor: the smallest gap
+that holds it and that no larger piece has taken.  Ranks settle which of several
+equal pieces gets which gap.  The gaps shrink, and the next round follows with
+the pieces that are left.
 """
 
 from __future__ import annotations
@@ -15,11 +14,12 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -75,34 +75,60 @@ def token_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     return encode
 
 
-def fill_gaps(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Best-fit sweeps over runs: ``(length, first, last, sequence, offset)`` for runs of pieces.
+def sweep(pieces: DataFrame, gaps: DataFrame, longest: int) -> DataFrame:
+    """``pieces`` with the ``sequence_id`` of the gap that each gets, or null.
 
-    ``counts`` has the number of pieces of each length.  Pieces ``first`` to
-    ``last`` of a length go, one each, to consecutive sequences from
-    ``sequence``, at ``offset``.
+    A gap that holds several of the ``longest`` pieces takes part as that many
+    equal ones, so short pieces need few sweeps.
+
+    Going from large to small, every gap raises a level by one and every piece
+    lowers it.  A piece belongs to the last gap before it that crossed the same
+    level, as brackets do.  Sizes are at most the sequence length, and each size
+    crosses a level once, so no level has more than twice that many rows.
+    """
+    parts = F.greatest(F.lit(1), F.floor(F.col("gap") / longest)).cast("int")
+    offered = gaps.select("sequence_id", "gap", parts.alias("parts"), F.explode(F.sequence(F.lit(1), parts)))
+    rows = (offered.select(F.floor(F.col("gap") / F.col("parts")).cast("int").alias("size"), F.lit(1).alias("step"),
+                           F.col("sequence_id").alias("row"))
+            .union(pieces.select("length", F.lit(-1), "row")))
+    ranked = running_total(rows, ["size", "step"], ["row"], "place")
+    order = [F.desc("size"), F.desc("step")]
+    # One row for each size of pieces and of gaps.
+    runs = (ranked.groupBy("size", "step").agg(F.count(F.lit(1)).alias("n"))
+            .select("size", "step", F.coalesce(F.sum(F.col("n") * F.col("step")).over(
+                Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("level")))
+    crossed = F.col("level") + F.col("step") * F.col("place") + F.when(F.col("step") > 0, 1).otherwise(0)
+    gap = F.lag(F.when(F.col("step") > 0, F.col("row"))).over(Window.partitionBy("crossed").orderBy(*order))
+    return (ranked.join(F.broadcast(runs), ["size", "step"]).withColumn("crossed", crossed)
+            .withColumn("sequence_id", gap).where(F.col("step") < 0)
+            .select("row", F.col("size").alias("length"), "sequence_id"))
+
+
+def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``(row, sequence_id, sweep)`` for ``pieces (row, length)`` under ``capacity`` long; sequences count from 0.
+
+    ``row`` is unique.  There are as many sequences at first as all tokens fill.
+    More are opened when the longest piece left fits into none.
     """
-    gaps: dict[int, list[tuple[int, int]]] = {}
-    matches, opened = [], 0
-    for length in sorted(counts, reverse=True):
-        first, left = 0, counts[length]
-        while left:
-            gap = min((g for g in gaps if g >= length), default=None)
-            if gap is None:
-                gap, run = capacity, (opened, -(-left // (capacity // length)))
-                opened += run[1]
-            else:
-                run = gaps[gap].pop()
-                if not gaps[gap]:
-                    del gaps[gap]
-            taken = min(left, run[1])
-            matches.append((length, first, first + taken - 1, run[0], capacity - gap))
-            if taken < run[1]:
-                gaps.setdefault(gap, []).append((run[0] + taken, run[1] - taken))
-            if gap > length:
-                gaps.setdefault(gap - length, []).append((run[0], taken))
-            first, left = first + taken, left - taken
-    return matches
+    spark, placed, opened = pieces.sparkSession, [], 0
+    gaps = spark.range(0).select(F.col("id").alias("sequence_id"), F.lit(capacity).alias("gap"))
+    while True:
+        widest = gaps.agg(F.max("gap")).first()[0] or 0
+        left = pieces.agg(F.max("length").alias("longest"), F.min("length").alias("shortest"),
+                          F.sum(F.when(F.col("length") > widest, F.col("length"))).alias("homeless")).first()
+        if left["longest"] is None:
+            break
+        more = -(-(left["homeless"] or 0) // capacity)
+        fresh = spark.range(opened, opened + more).select(F.col("id").alias("sequence_id"), F.lit(capacity).alias("gap"))
+        gaps, opened = gaps.where(F.col("gap") >= left["shortest"]).union(fresh), opened + more
+        done = saved(sweep(pieces, gaps, left["longest"]), "packing_sweep")
+        taken = done.where(F.col("sequence_id").isNotNull())
+        placed.append(taken.select("row", "sequence_id", F.lit(len(placed)).alias("sweep")))
+        pieces = done.where(F.col("sequence_id").isNull()).drop("sequence_id")
+        used = taken.groupBy("sequence_id").agg(F.sum("length").alias("used"))
+        gaps = saved(gaps.join(used, "sequence_id", "left").select(
+            "sequence_id", (F.col("gap") - F.coalesce("used", F.lit(0))).cast("int").alias("gap")), "packing_gaps")
+    return reduce(DataFrame.union, placed, spark.createDataFrame([], "row long, sequence_id long, sweep int"))
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
@@ -128,11 +154,12 @@ def packed_sequences(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity
     with ``end_id``; a null text counts as empty and so has that token alone.
     Repeated rows are packed as separate documents.  Other columns are ignored.
     """
-    pieces = saved(tokenised_pieces(docs, vocabulary, end_id, capacity), "token_pieces")
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    matches = docs.sparkSession.createDataFrame(
-        fill_gaps(counts, capacity), "length int, first long, last long, sequence long, offset long")
-    ranked = running_total(pieces, ["length"], ["doc_id", "piece", "start"], "place")
-    return (ranked.join(F.broadcast(matches), "length").where(F.col("place").between(F.col("first"), F.col("last")))
-            .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
-                    (F.col("sequence") + F.col("place") - F.col("first")).alias("sequence_id"), "offset"))
+    pieces = saved(tokenised_pieces(docs, vocabulary, end_id, capacity)
+                   .withColumn("row", F.monotonically_increasing_id()), "token_pieces")
+    full = F.col("length") == capacity
+    places = best_fit(pieces.where(~full).select("row", "length"), capacity)
+    packed = (pieces.where(~full).join(places, "row")
+              .unionByName(pieces.where(full).withColumns({"sequence_id": -1 - F.col("row"), "sweep": F.lit(0)})))
+    before = Window.partitionBy("sequence_id").orderBy("sweep", "row").rowsBetween(Window.unboundedPreceding, -1)
+    return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
+                         "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
