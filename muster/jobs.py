@@ -18,8 +18,8 @@ from muster.master_store import SOURCES as MASTER_SOURCES
 from muster.master_store import stored_posts
 from muster.plans import achievements as ach
 from muster.plans import award_history as history
-from muster.plans import (alert_history, alerts, directory, followups, graph, models, quality, regions, restated,
-                          schedule, summaries)
+from muster.plans import (alert_history, alerts, directory, followups, graph, members, models, quality, regions,
+                          restated, schedule, summaries)
 from muster.plans import master as mt
 from muster.plans import reports as rp
 from muster.sources import readers
@@ -329,6 +329,11 @@ def award_history(spark: SparkSession, base: str) -> DataFrame:
     return history.award_history(_posts(spark, base), t.achievement_catalog, t.award_ledger)
 
 
+def next_awards(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
+    """Which award comes next for each member and metric, and how much is missing."""
+    return ach.next_awards(ach.member_features(_posts(spark, base), year), _t(spark, base).achievement_catalog)
+
+
 def ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ach.ledger_anomalies(t.award_ledger, t.achievement_catalog, t.member_directory)
@@ -521,6 +526,33 @@ def member_weekly_reach(spark: SparkSession, base: str) -> DataFrame:
     return summaries.member_weekly_reach(_posts(spark, base))
 
 
+def weekly_points(spark: SparkSession, base: str) -> DataFrame:
+    """Points that reports award, per member and week."""
+    return members.weekly_points(_posts(spark, base))
+
+
+def member_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each month's first-time members who post in later months."""
+    return members.member_retention_cohorts(_posts(spark, base))
+
+
+def leader_turnout(spark: SparkSession, base: str) -> DataFrame:
+    """Heads at each leader's sessions, relative to the site's monthly mean."""
+    return members.leader_turnout(_posts(spark, base))
+
+
+def year_in_review(spark: SparkSession, base: str, year: int = members.REVIEW_YEAR) -> DataFrame:
+    """Each member's year in figures; see ``muster.pipelines.run_year_in_review`` for the messages."""
+    t = _t(spark, base)
+    return members.year_in_review(_posts(spark, base), t.award_ledger, t.achievement_catalog, year)
+
+
+def missed_away_members(spark: SparkSession, base: str) -> DataFrame:
+    """Members whose posts in partner regions are lost to a slightly different spelling."""
+    t = _t(spark, base)
+    return members.missed_away_members(t.name_attendance, directory.member_names(t.member_directory))
+
+
 def lead_gaps(spark: SparkSession, base: str) -> DataFrame:
     """How evenly each member's leads are spread: mean, longest and latest gap."""
     return summaries.lead_gaps(_posts(spark, base))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.plans import achievements as ach
-from muster.plans import alerts, directory, followups
+from muster.plans import alerts, directory, followups, members
 from muster.plans import master as mt
 from muster.plans import reports as rp
 from muster.session import folder_key, new_run_dir, path_exists, work_dir
@@ -126,6 +126,14 @@ def run_newcomer_digests(spark: SparkSession, base: str, as_of: dt.date = mt.DEF
     return lines
 
 
+def run_year_in_review(spark: SparkSession, base: str, year: int = members.REVIEW_YEAR) -> DataFrame:
+    """Write every member's review of ``year`` to the outbox; returns the figures."""
+    from muster import jobs
+    reviews = written(jobs.year_in_review(spark, base, year), "year_in_review")
+    sinks.write_outbox(members.review_messages(reviews, year), new_run_dir(spark, "year_in_review_outbox"))
+    return reviews
+
+
 def seed_ledger(spark: SparkSession, source: DataFrame, ledger_path: str) -> None:
     """Create the run ledger from the source ledger unless it was completely written before."""
     if not path_exists(spark, f"{ledger_path}/_SUCCESS"):

@@ -203,17 +203,31 @@ def member_features(posts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
           for name in (*FEATURE_COLUMNS, "bd_blackops_sum_year")])
 
 
+def metric_values(features: DataFrame) -> DataFrame:
+    """One row ``(pax_id, metric, value)`` per member and metric."""
+    metric_cols = [c for c in features.columns if c not in ("pax_id", "pax")]
+    return features.select("pax_id", *[F.col(c).cast("long").alias(c) for c in metric_cols]) \
+        .unpivot("pax_id", metric_cols, "metric", "value")
+
+
 def threshold_achievements(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """(member, code) where the catalog's metric reaches its threshold."""
     rules = catalog.where(F.col("metric").isNotNull()).select("code", "metric", "threshold")
-    metric_cols = [c for c in features.columns if c not in ("pax_id", "pax")]
-    long = features.select("pax_id", *[F.col(c).cast("long").alias(c) for c in metric_cols]) \
-        .unpivot("pax_id", metric_cols, "metric", "value")
-    return (long.join(F.broadcast(rules), "metric", "inner")
+    return (metric_values(features).join(F.broadcast(rules), "metric", "inner")
             .where(F.col("value") >= F.col("threshold"))
             .select("pax_id", "code").distinct())
 
 
+def next_awards(features: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per member and metric above 0: the award with the lowest threshold not yet reached, and what is missing."""
+    rules = catalog.where(F.col("metric").isNotNull() & F.col("threshold").isNotNull())
+    ahead = (metric_values(features).join(F.broadcast(rules.select("metric", "threshold", "position", "code")), "metric")
+             .where((F.col("value") > 0) & (F.col("value") < F.col("threshold"))))
+    return (ahead.groupBy("pax_id", "metric", "value").agg(F.min(F.struct("threshold", "position", "code")).alias("next"))
+            .select("pax_id", "metric", "next.code", "value",
+                    (F.col("next.threshold") - F.col("value")).cast("long").alias("missing")))
+
+
 def manual_achievements(posts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """(member, tag) for attendees of reports tagged with an achievement."""
     tagged = year_posts(posts, year).where(F.col("report_id").isNotNull()
