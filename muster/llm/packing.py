@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from muster.llm.steps import running_total, saved
+from muster.llm.steps import saved
 
 # How byte-level BPE splits text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -91,15 +91,17 @@ def sweep(pieces: DataFrame, gaps: DataFrame, longest: int) -> DataFrame:
     rows = (offered.select(F.floor(F.col("gap") / F.col("parts")).cast("int").alias("size"), F.lit(1).alias("step"),
                            F.col("sequence_id").alias("row"))
             .union(pieces.select("length", F.lit(-1), "row")))
-    ranked = running_total(rows, ["size", "step"], ["row"], "place")
     order = [F.desc("size"), F.desc("step")]
-    # One row for each size of pieces and of gaps.
-    runs = (ranked.groupBy("size", "step").agg(F.count(F.lit(1)).alias("n"))
-            .select("size", "step", F.coalesce(F.sum(F.col("n") * F.col("step")).over(
-                Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("level")))
-    crossed = F.col("level") + F.col("step") * F.col("place") + F.when(F.col("step") > 0, 1).otherwise(0)
+    ranked = saved(rows.repartitionByRange(*order, "row").sortWithinPartitions(*order, "row")
+                   .withColumn("at", F.monotonically_increasing_id())
+                   .withColumn("range", F.shiftright("at", 33)), "packing_ranks")
+    # One row for each size of pieces and of gaps, and one more where a range begins within a size.
+    so_far = Window.orderBy(*order, "range").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (ranked.groupBy("size", "step", "range").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+            .withColumn("level", F.coalesce(F.sum(F.col("n") * F.col("step")).over(so_far), F.lit(0))).drop("n"))
+    crossed = F.col("level") + F.col("step") * (F.col("at") - F.col("first")) + F.when(F.col("step") > 0, 1).otherwise(0)
     gap = F.lag(F.when(F.col("step") > 0, F.col("row"))).over(Window.partitionBy("crossed").orderBy(*order))
-    return (ranked.join(F.broadcast(runs), ["size", "step"]).withColumn("crossed", crossed)
+    return (ranked.join(F.broadcast(runs), ["size", "step", "range"]).withColumn("crossed", crossed)
             .withColumn("sequence_id", gap).where(F.col("step") < 0)
             .select("row", F.col("size").alias("length"), "sequence_id"))
 
