@@ -42,7 +42,10 @@ def test_runs_for_any_date_read_the_stored_posts(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     weekly = jobs.master_table(spark, base, dt.date(2023, 6, 18))
     read = {os.path.dirname(f) for f in weekly.inputFiles()}
-    assert read and all("master_posts" in name and "year_num=" in name for name in read)
+    # Texts are stored once, in the report feed; everything else comes from the stored posts.
+    posts = {name for name in read if not name.endswith(base)}
+    assert posts and all("master_posts" in name and "year_num=" in name for name in posts)
+    assert {os.path.basename(f) for f in weekly.inputFiles() if os.path.dirname(f).endswith(base)} == {"backblasts.parquet"}
     expected = mt.build_master(Tables(spark, base), dt.date(2023, 6, 18))
     assert weekly.exceptAll(expected).count() == 0 and weekly.count() == expected.count()
 

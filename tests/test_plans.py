@@ -84,6 +84,16 @@ def test_texts_join_last(spark):
         assert "backblast#" not in lines[n + 1].split("], [")[0], lines[n + 1]
 
 
+def test_stored_posts_are_built_without_moving_texts(spark):
+    from muster.plans import master as mt
+    from muster.sources.tables import Tables
+    plan = mt.posts_without_texts(Tables(spark, _base()))._jdf.queryExecution().executedPlan().toString().splitlines()
+    moves = [n for n, line in enumerate(plan) if "Exchange" in line]
+    assert moves and not any("backblast#" in plan[n + 1].split("], [")[0] for n in moves)
+    # No member is looked up by parsing the leader line again.
+    assert not any("lambda" in part and "regexp_extract_all" in part for line in plan for part in line.split(" AS "))
+
+
 def test_rolling_posts_are_not_shuffled_once_expanded(spark):
     df = jobs.member_week_rolling_posts(spark, _base())
     steps = df._jdf.queryExecution().executedPlan().toString().splitlines()
