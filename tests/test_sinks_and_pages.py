@@ -31,6 +31,15 @@ def test_csv_round_trip(spark, scratch_dir):
     assert stats["text"] == (3, 1) and stats["f"] == (3, 1)
 
 
+def test_repeated_texts_take_little_room_in_an_export(spark, scratch_dir):
+    text, path = "".join(chr(97 + i * i % 26) for i in range(2000)), os.path.join(scratch_dir, "csv_repeats")
+    df = spark.range(0, 5000, 1, 2).select("id", F.lit(text).alias("text"))
+    sinks.write_csv(df, path)
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < 5000 * len(text) / 20
+    counts = sinks.assert_same_rows(df, sinks.read_csv(spark, path, df.schema))
+    assert {tuple(r) for r in counts.collect()} == {("id", 5000, 0), ("text", 5000, 0)}
+
+
 def test_an_export_replaces_the_one_before(spark, scratch_dir, monkeypatch):
     base, out = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), os.path.join(scratch_dir, "exports")
     pipelines.export_master_csv(spark, base, out, D(2022, 1, 2))
