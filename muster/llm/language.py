@@ -27,40 +27,45 @@ ORDERS = (4, 3, 2, 1)
 WORDS_REMEMBERED = 200_000
 
 
+# Items and, in a row for each, their log frequencies by language.
+Frequencies = tuple[list[str], np.ndarray]
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language of words, and of n-grams by their length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
-
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean log frequencies of the longest n-grams of ``word`` that are known."""
-        marked = f"^{word}$"
-        for order in ORDERS:
-            known = self.grams[order]
-            rows = [known[g] for i in range(len(marked) - order + 1) if (g := marked[i:i + order]) in known]
-            if rows:
-                return np.mean(rows, 0)
-        return np.zeros(len(self.languages), np.float32)
+    words: Frequencies
+    grams: dict[int, Frequencies]
 
 
 class WordScores(dict):
     """Row of a score table for each word; unseen words are scored once and remembered."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__((w, i) for i, w in enumerate(model.words))
-        self.model, self.known = model, len(model.words)
+        words, logs = model.words
+        super().__init__(zip(words, range(len(words))))
+        self.known = len(words)
         self.table = np.zeros((self.known + WORDS_REMEMBERED, len(model.languages)), np.float32)
-        if model.words:
-            self.table[:self.known] = np.stack(list(model.words.values()))
+        self.table[:self.known] = logs
+        self.grams = {order: (dict(zip(grams, range(len(grams)))), logs) for order, (grams, logs) in model.grams.items()}
 
     def __missing__(self, word: str) -> int:
-        self.table[len(self)] = self.model.unseen(word)
+        self.table[len(self)] = self.unseen(word)
         self[word] = row = len(self)
         return row
 
+    def unseen(self, word: str) -> np.ndarray:
+        """Mean log frequencies of the longest n-grams of ``word`` that are known."""
+        marked = f"^{word}$"
+        for order in ORDERS:
+            known, logs = self.grams[order]
+            rows = [known[g] for i in range(len(marked) - order + 1) if (g := marked[i:i + order]) in known]
+            if rows:
+                return logs[rows].mean(0)
+        return np.zeros(self.table.shape[1], np.float32)
+
     def total(self, words: list[str]) -> np.ndarray:
         """Summed scores of ``words``, for which there must be room."""
         if len(self) + len(words) > len(self.table):
@@ -69,14 +74,14 @@ class WordScores(dict):
         return self.table[[self[w] for w in words]].sum(0, dtype=np.float64)
 
 
-def _frequencies(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
+def _frequencies(counts: DataFrame, languages: list[str]) -> Frequencies:
     """Smoothed log frequencies by language of each ``item``."""
-    rows = counts.select("item", "lang", "n").toPandas()
-    if rows.empty:
-        return {}
-    table = rows.pivot(index="item", columns="lang", values="n").reindex(columns=languages).fillna(0) + 0.5
-    logs = np.log(table.to_numpy() / table.to_numpy().sum(0)).astype(np.float32)
-    return dict(zip(table.index, logs))
+    if not languages:
+        return [], np.zeros((0, 0), np.float32)
+    columns = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    table = counts.groupBy("item").agg(*columns).toArrow()
+    numbers = np.column_stack([table[f"n{i}"].to_numpy() for i in range(len(languages))]) + 0.5
+    return table["item"].to_pylist(), np.log(numbers / numbers.sum(0)).astype(np.float32)
 
 
 def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
@@ -99,8 +104,7 @@ def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
         marked = F.concat(F.lit("^"), "item", F.lit("$"))
         starts = F.sequence(F.lit(1), F.length(marked) - order + 1)
         each = F.transform(starts, lambda i: F.substr(marked, i, F.lit(order)))
-        return (words.where(F.length(marked) >= order).select("lang", "n", F.explode(each).alias("item"))
-                .groupBy("lang", "item").agg(F.sum("n").alias("n")))
+        return words.where(F.length(marked) >= order).select("lang", "n", F.explode(each).alias("item"))
 
     return LanguageModel(languages, _frequencies(words, languages), {o: _frequencies(grams(o), languages) for o in ORDERS})
 
