@@ -7,6 +7,7 @@ word can dominate, since frequent ones never enter it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 from math import log, log10
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from muster.llm import recurrent
 from muster.llm.steps import saved
 
-# Bounds of the vocabulary: documents (expected number) whose most frequent
-# words form it, and the words.
-SAMPLE_DOCS = 3000
+# The most frequent words of all training documents form the vocabulary.
 VOCABULARY = 65_000
+# Distinct words that a task counts before it hands them on.
+WORDS_HELD = 500_000
 OTHER = VOCABULARY + 1      # id of a word outside the vocabulary; 0 ends a document
 # Training: tokens a task, and how often the tasks' weights are averaged.
 TASK_TOKENS = 4_000_000
@@ -40,6 +41,22 @@ def slots_of(ids: np.ndarray) -> np.ndarray:
     return np.where(ids < recurrent.FREQUENT, ids, np.where(ids == OTHER, recurrent.FREQUENT + 1, recurrent.FREQUENT))
 
 
+def frequent_words(docs: DataFrame, most: int = VOCABULARY) -> list[bytes]:
+    """The ``most`` frequent words of all ``docs (text)``, the most frequent first."""
+    def count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
+        for frame in frames:
+            for text in frame["text"]:
+                counts.update(words_of(text))
+                if len(counts) > WORDS_HELD:
+                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    counts.clear()
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+    counts = docs.select("text").mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
 def encoded(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     """``docs (row, doc_id, held_out, text)`` as 16-bit word ids, and hashes of the other words."""
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,18 +131,7 @@ def document_scores(docs: DataFrame) -> DataFrame:
     scored and counted each on its own; other columns are ignored.
     """
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    share = int(min(1.0, SAMPLE_DOCS / max(1, docs.where("not held_out").count())) * (1 << 20))
-    place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(1 << 20))
-
-    def count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            words = pd.Series([w for text in frame["text"] for w in words_of(text)], dtype=object)
-            yield words.value_counts().rename_axis("word").reset_index(name="n")
-
-    vocabulary = [bytes(r["word"]) for r in docs.where((place < share) & ~F.col("held_out")).select("text")
-                  .mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                  .orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
-    rows = saved(encoded(docs, vocabulary), "word_ids")
+    rows = saved(encoded(docs, frequent_words(docs.where("not held_out"))), "word_ids")
     learned = rows.where("not held_out")
     counts = word_counts(learned)
     weights = trained_network(learned, int(counts.sum()))
