@@ -17,6 +17,8 @@ from muster.operators.core import count_if
 from muster.plans.achievements import FEATURE_COLUMNS
 
 EXTRA_SITES = "bd_ao_count_week_extra_year"
+# Posts whose steps one task works out.  A day makes many steps, so the size of the days tells too little.
+TASK_POSTS = 50_000
 
 
 def metric_steps(metrics: set[str]) -> Column:
@@ -71,10 +73,11 @@ def threshold_days(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     counted = {"bd": standard, "q": standard & F.col("q_flag"), "forge": standard & F.col("forge_flag"),
                "any_bd": F.col("bd_flag"), "any_q": F.col("bd_flag") & F.col("q_flag"),
                "qsource": F.col("qsource_flag"), "blackops": F.col("blackops_flag")}
-    # All later steps keep to the member's partition.
+    # All later steps keep to the member's partition, and tasks grow in number with the posts.
+    tasks = posts.count() // TASK_POSTS + 1
     days = (posts.groupBy("pax_id", "year_num", "date", "week_monday", "ao_id")
             .agg(*[count_if(cond).alias(name) for name, cond in counted.items()])
-            .withColumn("month_start", calendar.month_start(F.col("date"))).repartition("pax_id"))
+            .withColumn("month_start", calendar.month_start(F.col("date"))).repartition(tasks, "pax_id"))
     taken = (days.select("pax_id", F.col("year_num").alias("year"), "date", F.inline(metric_steps(metrics)))
              .groupBy("pax_id", "year", "metric", "scope", "thing", F.when(F.col("thing").isNull(), F.col("date")).alias("day"))
              .agg(F.min("date").alias("date"), F.sum("amount").alias("sum"), F.max("amount").alias("once"))

@@ -70,3 +70,11 @@ def test_every_year_has_the_awards_of_its_yearly_run(spark, sf001):
         mine = found.where(F.col("year") == year).select("pax_id", "code")
         assert listed.count() and mine.exceptAll(listed).count() == 0 and listed.exceptAll(mine).count() == 0
     found.unpersist()
+
+
+def test_award_tasks_grow_with_the_posts(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_POSTS", 10)
+    catalog = spark.createDataFrame([("few", "Few", "v", 1, "bd_sum_year", 2)], SCHEMAS["achievement_catalog"])
+    days = history.threshold_days(master(spark, made_up_posts(5)), catalog)
+    assert "RepartitionByExpression [pax_id" in (plan := days._jdf.queryExecution().logical().toString())
+    assert "], 15" in next(line for line in plan.splitlines() if "RepartitionByExpression" in line)
