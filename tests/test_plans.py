@@ -58,6 +58,14 @@ def test_analytics_read_the_written_master(spark, name):
     assert "backblasts.parquet" not in plan and "regexp_extract_all" not in plan
 
 
+@pytest.mark.parametrize("name", [
+    "last_lead",
+])
+def test_analytics_need_no_stored_texts(spark, name):
+    files = getattr(jobs, name)(spark, _base()).inputFiles()
+    assert files and "backblast" not in spark.read.parquet(files[0]).columns
+
+
 def test_top_k_limits_before_the_shuffle(spark):
     plan = _plan(jobs.top_posters_by_region(spark, _base()))
     assert "WindowGroupLimit" in plan
