@@ -61,6 +61,7 @@ def test_analytics_read_the_written_master(spark, name):
 @pytest.mark.parametrize("name", [
     "last_lead",
     "site_attendance_forecast",
+    "legacy_week_totals",
 ])
 def test_analytics_need_no_stored_texts(spark, name):
     files = getattr(jobs, name)(spark, _base()).inputFiles()
