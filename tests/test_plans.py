@@ -62,6 +62,7 @@ def test_analytics_read_the_written_master(spark, name):
     "last_lead",
     "site_attendance_forecast",
     "legacy_week_totals",
+    "lapse_risk_scores",
 ])
 def test_analytics_need_no_stored_texts(spark, name):
     files = getattr(jobs, name)(spark, _base()).inputFiles()
