@@ -5,8 +5,8 @@ each leader of that session, weighted by the number of such sessions.
 Edges are emitted per session as attendees x leaders (leaders per session
 are few), then aggregated, so the edge table is bounded by the posts.
 
-The iteration is plain DataFrame work: join scores to normalised edges and
-aggregate contributions per target.  Members who follow nobody would hand their
+The iteration is plain DataFrame work: join scores to each follower's leaders and
+aggregate contributions per leader.  Members who follow nobody would hand their
 score to all members alike; that only scales all scores by one factor, so it is
 left out and the scores are scaled to sum 1 at the end.  Several rounds run as one
 job, whose result ``checkpoint()`` writes to the session's checkpoint folder, so a lost
@@ -31,27 +31,38 @@ def influence_edges(posts: DataFrame) -> DataFrame:
     followers = roles.where(~F.col("q_flag")).select("session_id", F.col("pax_id").alias("src"))
     leaders = roles.where(F.col("q_flag")).select("session_id", F.col("pax_id").alias("dst"))
     return (followers.join(leaders, "session_id", "inner")
-            .groupBy("src", "dst").agg(F.count_distinct("session_id").alias("w")))
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")))     # a session joins each pair once
+
+
+def followed(edges: DataFrame, ids: DataFrame, damping: float) -> DataFrame:
+    """One row per follower: ``node`` and the leaders (``to``) with the ``share`` of its score that each gets.
+
+    Rounds then join and sort members, not edges, and compare numbers, not names.
+    """
+    leaders = (edges.join(ids.withColumnRenamed("pax_id", "dst"), "dst")
+               .groupBy("src").agg(F.sum("w").alias("out"), F.collect_list(F.struct("node", "w")).alias("leaders")))
+    shares = F.transform("leaders", lambda e: F.struct(e.node.alias("to"), (damping * e.w / F.col("out")).alias("share")))
+    return leaders.join(ids.withColumnRenamed("pax_id", "src"), "src").select("node", shares.alias("leaders"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
              tol: float = 1e-10, max_iter: int = 300, rounds: int = ROUNDS) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling redistribution."""
     ensure_checkpoint_dir(nodes.sparkSession)
-    nodes = nodes.select(F.col("pax_id").alias("node")).distinct().checkpoint()
-    n = nodes.count()
+    # The checkpoint fixes the numbers that stand for the members.
+    ids = nodes.select("pax_id").distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    n = ids.count()
     if n == 0:
-        return nodes.select(F.col("node").alias("pax_id"), F.lit(0.0).alias("score"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
+        return ids.select("pax_id", F.lit(0.0).alias("score"))
+    follows, nodes = followed(edges, ids, damping).checkpoint(), ids.select("node")
     teleport = (1.0 - damping) / n
     ranks = nodes.withColumn("r", F.lit(teleport))
     for i in range(0, max_iter, rounds):
         new = ranks
         for _ in range(rounds):
             # What each member passes on, and the teleport share, add up in one aggregate.
-            passed = norm.join(new, F.col("src") == F.col("node")).select(
-                F.col("dst").alias("node"), (damping * F.col("r") * F.col("p")).alias("r"))
+            passed = (follows.join(new, "node").select("r", F.inline("leaders"))
+                      .select(F.col("to").alias("node"), (F.col("r") * F.col("share")).alias("r")))
             new = passed.unionByName(nodes.withColumn("r", F.lit(teleport))).groupBy("node").agg(F.sum("r").alias("r"))
         # The change since the last job is observed while this one writes.
         observed = Observation(f"pagerank_rounds_{i}")
@@ -59,7 +70,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
             observed, F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"), F.sum("r").alias("total")).checkpoint()
         ranks = new.drop("old")
         if observed.get["delta"] < tol * observed.get["total"]:
-            return ranks.select(F.col("node").alias("pax_id"), (F.col("r") / observed.get["total"]).alias("score"))
+            return ids.join(ranks, "node").select("pax_id", (F.col("r") / observed.get["total"]).alias("score"))
     raise RuntimeError(f"scores still change by {observed.get['delta']:.1e} after {max_iter} rounds")
 
 

@@ -108,6 +108,13 @@ def test_influence_edges(spark):
     assert got == {("a", "L"): 2, ("b", "L"): 1}
 
 
+def test_rounds_join_one_row_for_each_follower(spark):
+    edges = spark.createDataFrame([("a", "b", 3), ("a", "c", 1), ("b", "c", 2)], "src string, dst string, w long")
+    ids = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "pax_id string, node long")
+    got = {r["node"]: dict(r["leaders"]) for r in graph.followed(edges, ids, 0.8).collect()}
+    assert got == {1: {2: pytest.approx(0.6), 3: pytest.approx(0.2)}, 2: {3: pytest.approx(0.8)}}
+
+
 def test_report_stream_replay_equals_batch(spark, scratch_dir):
     base = dt.datetime(2022, 1, 1)
     versions = []
