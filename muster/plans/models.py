@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions import activity
+from muster.session import ensure_checkpoint_dir
 
 CUTOFF = dt.date(2023, 3, 26)
 HORIZON_DAYS = 28
@@ -77,9 +78,10 @@ def lapse_examples(posts: DataFrame, cutoffs: list[dt.date], latest: dt.date) ->
 def lapse_risk_scores(posts: DataFrame, cutoff: dt.date = CUTOFF, history_cutoffs: int = 26) -> DataFrame:
     """Risk that each recently active member posts nothing in the next 28 days."""
     past = [cutoff - dt.timedelta(days=7 * j) for j in range(4, 4 + history_cutoffs)]
-    examples = lapse_examples(posts, past + [cutoff], cutoff)
-    train = examples.where(F.col("label").isNotNull() & (F.col("t") < F.lit(cutoff)))
-    score = examples.where(F.col("t") == F.lit(cutoff))
+    # Every pass of the fit reads the past examples, so they are worked out once.
+    ensure_checkpoint_dir(posts.sparkSession)
+    train = lapse_examples(posts, past, cutoff).where(F.col("label").isNotNull()).checkpoint()
+    score = lapse_examples(posts, [cutoff], cutoff)
     assembler = VectorAssembler(inputCols=LAPSE_FEATURES, outputCol="features")
     # Logistic regression standardises the features itself.
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,

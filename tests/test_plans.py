@@ -1,6 +1,7 @@
 """Plan checks: no cartesian products, Python only where HTML is parsed,
 year filters pruned into the master's partitions, narrow report scans."""
 
+import datetime as dt
 import os
 import re
 
@@ -110,3 +111,8 @@ def test_rolling_posts_are_not_shuffled_once_expanded(spark):
     steps = df._jdf.queryExecution().executedPlan().toString().splitlines()
     expanded = [n for n, line in enumerate(steps) if "Generate inline(transform(counts" in line]
     assert expanded and not any("Exchange" in line or "Join" in line for line in steps[:expanded[0]])
+
+
+def test_lapse_scores_do_not_repeat_the_past_examples(spark):
+    plan = _plan(jobs.lapse_risk_scores(spark, _base(), dt.date(2023, 3, 26)))
+    assert "2023-03-26" in plan and "2023-02-26" not in plan
